@@ -115,7 +115,10 @@ def select_ranges(spark: SparkSession, tables_dir: str,
     return sf.select("frame_id", _select_ranges("pixels", ranges).alias("kept"))
 
 
-SELECT_RANGES_SQL = "SELECT frame_id, list_concat(pixels[1:40], pixels[1161:1200]) AS kept FROM score_frames"
+SELECT_RANGES_SQL = """
+SELECT frame_id, CASE WHEN pixels IS NOT NULL THEN list_concat(pixels[1:40], pixels[1161:1200]) END AS kept
+FROM score_frames
+"""
 
 
 def assemble_features(spark: SparkSession, tables_dir: str, feature_set: str = "pixels_hm") -> DataFrame:
