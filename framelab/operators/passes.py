@@ -15,8 +15,15 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+import framelab
+
+# Functions of this package run inside Python workers (mapInArrow); ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(framelab)
+
 
 def batch_matrix(batch: pa.RecordBatch, col: str, width: int) -> np.ndarray:
     """A list<double> column of an Arrow batch as an (n, width) float64 matrix."""
@@ -49,7 +56,7 @@ def sum_over_rows(data: DataFrame, columns: Sequence[str], params: np.ndarray,
                  .treeReduce(lambda a, b: a + b, depth=tree_depth))
     finally:
         shared.destroy()
-    return total
+    return np.array(total, dtype=np.float64, copy=True)
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:

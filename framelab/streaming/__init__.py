@@ -1,0 +1 @@
+"""Incremental jobs built on Structured Streaming."""
