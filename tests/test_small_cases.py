@@ -98,7 +98,7 @@ def test_standardize_constant_feature_and_nulls(spark):
     frames = spark.createDataFrame([(1, [0.0, 0.5]), (2, [0.2, 0.5]), (3, [0.4, 0.5])], "frame_id long, pixels array<double>")
     st = stats.feature_stats(frames)
     z = {r.frame_id: r.z for r in stats.standardize(frames, st).collect()}
-    assert [round(v, 6) for v in z[1]] == [-1.0, 0.0] and z[2] == [0.0, 0.0] and [round(v, 6) for v in z[3]] == [1.0, 0.0]
+    assert [[round(v, 6) + 0.0 for v in z[k]] for k in (1, 2, 3)] == [[-1.0, 0.0], [0.0, 0.0], [1.0, 0.0]]
     holed = spark.createDataFrame([(4, [None, 0.5, 1.0])], "frame_id long, pixels array<double>")
     assert stats.standardize(holed, st).first().z == [None, 0.0, None]
 
