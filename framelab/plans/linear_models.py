@@ -191,7 +191,7 @@ def run_presets(spark: SparkSession, tables_dir: str, presets: tuple[LinearPrese
             grid_l = np.tile(np.array(lams), len(fold_ids))
             problems.append(logistic_path.PathProblem(col, FEATURE_WIDTH[p.feature_set], grid_f, grid_l,
                                                       np.full(len(grid_l), alpha)))
-        res = logistic_path.fit_paths(data, problems, k, max_passes=max_passes)
+        res = logistic_path.fit_paths(data, problems, k, max_passes=max_passes, tol=1e-7)
     finally:
         data.unpersist()
     dev_rows, weights, train_rows = [], {}, {}
