@@ -8,7 +8,7 @@ the same distributed passes.  Folds are seeded and exact (sizes differ by at mos
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
@@ -89,7 +89,7 @@ class LinearPreset:
     scaled: bool
     mode: str                 # 'fixed', 'path' (automatic, data-derived) or 'grid' (fifteen values)
     lam: float = DEFAULT_LAMBDA
-    export_rule: str = "1se"
+    export_rule: str = field(default="1se", compare=False)
 
 
 # The sixteen presets of the linear study: (number, penalty, features, z-scored, lambda choice, export rule).
@@ -207,6 +207,33 @@ def run_presets(spark: SparkSession, tables_dir: str, presets: tuple[LinearPrese
     return SweepResult(list(presets), lambdas, weights, dev_rows, train_rows, inputs, stat_tables)
 
 
+_RUNS: dict = {}
+
+
+def _restrict(result: SweepResult, names: set[str]) -> SweepResult:
+    presets = [p for p in result.presets if p.name in names]
+    inputs = {_input_name(p.feature_set, p.scaled): (p.feature_set, p.scaled) for p in presets}
+    return SweepResult(presets, {n: result.lambdas[n] for n in names}, {n: result.weights[n] for n in names},
+                       [r for r in result.deviance_rows if r[0] in names],
+                       {n: result.train_rows[n] for n in names}, inputs,
+                       {k: v for k, v in result.stats.items() if k in inputs})
+
+
+def preset_run(spark: SparkSession, tables_dir: str, presets: tuple[LinearPreset, ...], k: int = FOLD_COUNT,
+               steps: int = PATH_STEPS) -> SweepResult:
+    """``run_presets`` reused within a session: a run that already covers the presets is not repeated."""
+    from framelab.plans.networks import _data_key
+    base = (_data_key(tables_dir), k, steps, spark.sparkContext.applicationId)
+    for (key_base, covered), result in _RUNS.items():
+        if key_base == base and {p.name for p in presets} <= covered:
+            wanted = {p.name for p in presets}
+            if all(p in result.presets for p in presets):
+                return _restrict(result, wanted)
+    result = run_presets(spark, tables_dir, presets, k=k, steps=steps)
+    _RUNS[(base, frozenset(p.name for p in presets))] = result
+    return result
+
+
 def deviance_frame(spark: SparkSession, result: SweepResult) -> DataFrame:
     """(model, step, lambda, fold, n_rows, deviance) of every cross-validated preset."""
     return spark.createDataFrame(result.deviance_rows, "model string, step int, lambda double, fold int, "
@@ -262,7 +289,7 @@ def preset_probabilities(spark: SparkSession, frames: DataFrame, result: SweepRe
 
 
 def _cv_job(spark, tables_dir, preset: LinearPreset, k: int, steps: int) -> tuple[SweepResult, DataFrame]:
-    result = run_presets(spark, tables_dir, (preset,), k=k, steps=steps)
+    result = preset_run(spark, tables_dir, (preset,), k=k, steps=steps)
     return result, path_table(spark, result)
 
 
@@ -283,8 +310,8 @@ def cv_auto_path(spark: SparkSession, tables_dir: str, penalty: str = "lasso", f
 def predict_at_lambda(spark: SparkSession, tables_dir: str, rule: str = "1se", penalty: str = "lasso",
                       feature_set: str = "pixels", scaled: bool = False, k: int = FOLD_COUNT) -> DataFrame:
     """(frame_id, lambda, prob) for every frame to score from the all-rows fit at the chosen penalty."""
-    preset = LinearPreset("linear_10", penalty, feature_set, scaled, "path", export_rule=rule)
-    result = run_presets(spark, tables_dir, (preset,), k=k)
+    preset = LinearPreset("linear_10", penalty, feature_set, scaled, "path", export_rule="min")
+    result = preset_run(spark, tables_dir, (preset,), k=k)
     step = chosen_steps(spark, result)[preset.name][rule]
     probs = preset_probabilities(spark, _score_rows(spark, tables_dir, result), result, preset, step)
     return probs.select("frame_id", F.lit(result.lambdas[preset.name][step - 1]).alias("lambda"), "prob")
@@ -320,7 +347,7 @@ def linear_sweep(spark: SparkSession, tables_dir: str, k: int = FOLD_COUNT, step
     as an ``id,estado`` CSV folder, at the penalty its export rule picks.
     """
     usable = _usable(spark, tables_dir)
-    result = run_presets(spark, tables_dir, LINEAR_PRESETS, k=k, steps=steps, usable=usable)
+    result = preset_run(spark, tables_dir, LINEAR_PRESETS, k=k, steps=steps)
     chosen = chosen_steps(spark, result)
     losses = _train_losses(spark, result, usable, chosen)
     cv = crossval.cv_deviance(crossval.cv_curve(deviance_frame(spark, result)), "1se").select(

@@ -12,7 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framelab.operators import frames as fr
@@ -193,18 +193,30 @@ def param_grid() -> list[tuple[int, float, int, float, float]]:
     return runs
 
 
+def grid_specs(input_col: str = "z_time") -> tuple[nn.NetworkSpec, ...]:
+    return tuple(nn.NetworkSpec(hidden=(u,), l2=l2, lr=lr, init_range=r, seed=run, input_col=input_col)
+                 for run, l2, u, lr, r in param_grid())
+
+
+def all_networks(spark: SparkSession, tables_dir: str, epochs: int = DEFAULT_EPOCHS):
+    """The hand-picked presets and the grid runs, trained together in one run shared by the jobs below.
+
+    Returns (prepared data, trained networks); presets come first, in preset order, then grid runs.
+    """
+    return train(spark, tables_dir, sweep_specs() + grid_specs(), epochs, SWEEP_INPUTS)
+
+
 def grid_search(spark: SparkSession, tables_dir: str, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
-    """Every grid setting trained together on one split; runs ranked by validation cross-entropy."""
+    """Every grid setting trained on one split; runs ranked by validation cross-entropy."""
     grid = param_grid()
-    specs = tuple(nn.NetworkSpec(hidden=(u,), l2=l2, lr=lr, init_range=r, seed=run) for run, l2, u, lr, r in grid)
-    _, trained = train(spark, tables_dir, specs, epochs)
+    _, trained = all_networks(spark, tables_dir, epochs)
+    first = len(SWEEP_PRESETS)
     rows = []
     for m, (run, l2, units, lr, r) in enumerate(grid):
-        met = _final_metrics(trained, m)
+        met = _final_metrics(trained, first + m)
         rows.append((run, l2, units, lr, r, met.get("binary_crossentropy"), met.get("loss"), met.get("acc")))
     table = spark.createDataFrame(rows, "run int, l2 double, units int, lr double, init_range double, "
                                         "binary_crossentropy double, loss double, acc double")
-    from pyspark.sql import Window
     order = Window.orderBy(F.col("binary_crossentropy").asc_nulls_last(), "run")
     return table.select(F.row_number().over(order).cast("int").alias("rank"), *table.columns)
 
@@ -254,8 +266,7 @@ def network_sweep(spark: SparkSession, tables_dir: str, epochs: int = DEFAULT_EP
     With ``out_dir`` every preset's probabilities for the frames to score are written
     as an ``id,estado`` CSV folder named after the model.
     """
-    specs = sweep_specs()
-    prepared, trained = train(spark, tables_dir, specs, epochs, SWEEP_INPUTS)
+    prepared, trained = all_networks(spark, tables_dir, epochs)
     rows = []
     for m, (num, hidden, l2, lr, col) in enumerate(SWEEP_PRESETS):
         met = _final_metrics(trained, m)
