@@ -3,8 +3,9 @@
 Full-batch training needs, per iteration, sums of gradients and metrics over every
 row.  A pass broadcasts the current parameter vector, evaluates the function on each
 Arrow batch inside ``mapInArrow`` (one partial sum per partition), and adds the
-partial sums with ``treeReduce`` so that no single task or the driver receives one
-blob per partition when there are thousands of partitions.  The broadcast is
+partial sums either on the driver (few partitions) or chunk-wise on the executors first
+(many partitions), so that no single task or the driver receives one full blob per
+partition when there are thousands of partitions.  The broadcast is
 released after the pass.  Rows never leave the executors; only parameter-sized
 vectors move.
 """
@@ -35,12 +36,25 @@ def batch_vector(batch: pa.RecordBatch, col: str) -> np.ndarray:
     return np.asarray(batch.column(col).to_numpy(zero_copy_only=False), dtype=np.float64)
 
 
+DIRECT_COLLECT_PARTITIONS = 64
+GROUP_BYTES = 256 << 20
+
+
 def sum_over_rows(data: DataFrame, columns: Sequence[str], params: np.ndarray,
-                  fn: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], out_size: int,
-                  tree_depth: int = 2) -> np.ndarray:
-    """Return sum over batches of ``fn(params, batch)`` (each a float64 vector of ``out_size``)."""
+                  fn: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], out_size: int) -> np.ndarray:
+    """Return sum over batches of ``fn(params, batch)`` (each a float64 vector of ``out_size``).
+
+    Each partition sums its own batches.  With at most ``DIRECT_COLLECT_PARTITIONS``
+    partitions the partial sums are collected as Arrow and added on the driver;
+    with more, they are cut into chunks that are summed per chunk on the executors
+    first (``groupBy(chunk).applyInPandas``), sized so that one chunk group holds about
+    ``GROUP_BYTES`` whatever the partition count.
+    """
     sc = data.sparkSession.sparkContext
     shared = sc.broadcast(np.ascontiguousarray(params, dtype=np.float64))
+    n_parts = data.rdd.getNumPartitions()
+    direct = n_parts <= DIRECT_COLLECT_PARTITIONS
+    chunk = out_size if direct else max(1024, min(out_size, GROUP_BYTES // (8 * n_parts)))
 
     def per_partition(batches):
         w = shared.value
@@ -48,15 +62,31 @@ def sum_over_rows(data: DataFrame, columns: Sequence[str], params: np.ndarray,
         for batch in batches:
             if batch.num_rows:
                 acc += fn(w, batch)
-        yield pa.RecordBatch.from_arrays([pa.array([acc.tobytes()], type=pa.binary())], names=["sums"])
+        starts = list(range(0, out_size, chunk))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(range(len(starts))), type=pa.int32()),
+             pa.array([acc[i:i + chunk].tobytes() for i in starts], type=pa.binary())],
+            names=["chunk", "sums"])
+
+    def add_chunks(pdf):
+        import pandas as pd
+        total = np.sum([np.frombuffer(b, dtype=np.float64) for b in pdf["sums"]], axis=0)
+        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "sums": [total.tobytes()]})
 
     try:
-        partial = data.select(*columns).mapInArrow(per_partition, "sums binary")
-        total = (partial.rdd.map(lambda row: np.frombuffer(row[0], dtype=np.float64))
-                 .treeReduce(lambda a, b: a + b, depth=tree_depth))
+        partial = data.select(*columns).mapInArrow(per_partition, "chunk int, sums binary")
+        if not direct:
+            partial = partial.groupBy("chunk").applyInPandas(add_chunks, "chunk int, sums binary")
+        table = partial.toArrow()
     finally:
         shared.destroy()
-    return np.array(total, dtype=np.float64, copy=True)
+    total = np.zeros(out_size, dtype=np.float64)
+    chunks = table.column("chunk").to_pylist()
+    blobs = table.column("sums").to_pylist()
+    for c, blob in zip(chunks, blobs):
+        start = c * chunk
+        total[start:start + chunk] += np.frombuffer(blob, dtype=np.float64)
+    return total
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:

@@ -34,12 +34,14 @@ def pivot_pixels(long: DataFrame, key: str = "frame_id", pos_col: str = "pos",
 
 
 def image_coordinates(frames: DataFrame, cameras: DataFrame) -> DataFrame:
-    """(frame_id, k, row, col, h, w, value): pixel k from 0 sits at row k div w, column k mod w."""
+    """(frame_id, k, h, w, value): pixel k from 0 with its camera's image height and width.
+
+    The camera register is a small dimension table; Spark's runtime size check decides
+    whether to broadcast it.
+    """
     geometry = cameras.select("camera_id", F.col("height").alias("h"), F.col("width").alias("w"))
     exploded = frames.select("frame_id", "camera_id", F.posexplode("pixels").alias("k", "value"))
-    return (exploded.join(geometry, "camera_id")
-            .select("frame_id", "k", (F.col("k") / F.col("w")).cast("int").alias("row"),
-                    (F.col("k") % F.col("w")).cast("int").alias("col"), "h", "w", "value"))
+    return exploded.join(geometry, "camera_id").select("frame_id", "k", "h", "w", "value")
 
 
 def image_grid(frames: DataFrame, cameras: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framelab.functions.labels import normalize_model_name
 from framelab.functions.labels import threshold_class as _threshold
 from framelab.operators import crossval, evaluation
 from framelab.sources import sinks
@@ -251,6 +250,3 @@ def write_metrics(spark: SparkSession, tables_dir: str, path: str | None = None,
         sinks.write_metrics(board, path, overwrite=overwrite)
     return board
 
-
-def normalize(name: str) -> str:
-    return normalize_model_name(name)

@@ -6,6 +6,7 @@ import pytest
 
 from framelab.operators import logistic_path
 from framelab.operators import network as nn
+from framelab.operators import passes
 from framelab.operators.passes import sum_over_rows
 
 
@@ -48,13 +49,20 @@ def test_pass_sums_do_not_depend_on_partitioning(spark):
     x, y = _synthetic()
     roles = np.where(np.arange(len(y)) % 3 == 0, 2, 1)
     df = _frame(spark, x, y, roles)
-    layout = nn.Layout([nn.NetworkSpec(hidden=(4,))], {"features": x.shape[1]})
+    layout = nn.Layout([nn.NetworkSpec(hidden=(300,))], {"features": x.shape[1]})
     w = nn.init_params(layout)
     fn = nn._batch_sums(layout, "label", "role")
     cols = ["features", "label", "role"]
     one = sum_over_rows(df.repartition(1), cols, w, fn, layout.size + 6)
     four = sum_over_rows(df.repartition(4), cols, w, fn, layout.size + 6)
     assert np.allclose(one, four)
+    saved = passes.DIRECT_COLLECT_PARTITIONS, passes.GROUP_BYTES
+    passes.DIRECT_COLLECT_PARTITIONS, passes.GROUP_BYTES = 2, 8 * 1024 * 4
+    try:
+        chunked = sum_over_rows(df.repartition(4), cols, w, fn, layout.size + 6)
+    finally:
+        passes.DIRECT_COLLECT_PARTITIONS, passes.GROUP_BYTES = saved
+    assert np.allclose(one, chunked)
 
 
 def test_training_reduces_cross_entropy(spark):
