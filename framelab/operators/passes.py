@@ -41,20 +41,24 @@ GROUP_BYTES = 256 << 20
 
 
 def sum_over_rows(data: DataFrame, columns: Sequence[str], params: np.ndarray,
-                  fn: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], out_size: int) -> np.ndarray:
+                  fn: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], out_size: int,
+                  wire_dtype=np.float64) -> np.ndarray:
     """Return sum over batches of ``fn(params, batch)`` (each a float64 vector of ``out_size``).
 
     Each partition sums its own batches.  With at most ``DIRECT_COLLECT_PARTITIONS``
     partitions the partial sums are collected as Arrow and added on the driver;
     with more, they are cut into chunks that are summed per chunk on the executors
     first (``groupBy(chunk).applyInPandas``), sized so that one chunk group holds about
-    ``GROUP_BYTES`` whatever the partition count.
+    ``GROUP_BYTES`` whatever the partition count.  ``wire_dtype`` is the type in which
+    parameters are broadcast and partial sums shipped (partition sums are accumulated in
+    float64 either way; the driver adds in float64).
     """
     sc = data.sparkSession.sparkContext
-    shared = sc.broadcast(np.ascontiguousarray(params, dtype=np.float64))
+    shared = sc.broadcast(np.ascontiguousarray(params, dtype=wire_dtype))
+    itemsize = np.dtype(wire_dtype).itemsize
     n_parts = data.rdd.getNumPartitions()
     direct = n_parts <= DIRECT_COLLECT_PARTITIONS
-    chunk = out_size if direct else max(1024, min(out_size, GROUP_BYTES // (8 * n_parts)))
+    chunk = out_size if direct else max(1024, min(out_size, GROUP_BYTES // (itemsize * n_parts)))
 
     def per_partition(batches):
         w = shared.value
@@ -65,13 +69,13 @@ def sum_over_rows(data: DataFrame, columns: Sequence[str], params: np.ndarray,
         starts = list(range(0, out_size, chunk))
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(range(len(starts))), type=pa.int32()),
-             pa.array([acc[i:i + chunk].tobytes() for i in starts], type=pa.binary())],
+             pa.array([acc[i:i + chunk].astype(wire_dtype).tobytes() for i in starts], type=pa.binary())],
             names=["chunk", "sums"])
 
     def add_chunks(pdf):
         import pandas as pd
-        total = np.sum([np.frombuffer(b, dtype=np.float64) for b in pdf["sums"]], axis=0)
-        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "sums": [total.tobytes()]})
+        total = np.sum([np.frombuffer(b, dtype=wire_dtype).astype(np.float64) for b in pdf["sums"]], axis=0)
+        return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "sums": [total.astype(wire_dtype).tobytes()]})
 
     try:
         partial = data.select(*columns).mapInArrow(per_partition, "chunk int, sums binary")
@@ -85,7 +89,7 @@ def sum_over_rows(data: DataFrame, columns: Sequence[str], params: np.ndarray,
     blobs = table.column("sums").to_pylist()
     for c, blob in zip(chunks, blobs):
         start = c * chunk
-        total[start:start + chunk] += np.frombuffer(blob, dtype=np.float64)
+        total[start:start + chunk] += np.frombuffer(blob, dtype=wire_dtype)
     return total
 
 
