@@ -318,25 +318,34 @@ def predict_at_lambda(spark: SparkSession, tables_dir: str, rule: str = "1se", p
 
 
 def _train_losses(spark, result: SweepResult, usable: DataFrame, steps: dict) -> DataFrame:
-    """(model, lambda, train_log_loss, nonzero) of each preset's all-rows fit at its reporting penalty."""
+    """(model, lambda, train_log_loss, nonzero) of each preset's all-rows fit at its reporting penalty.
+
+    One scan: every preset's weight vector travels in a single broadcast row (presets x
+    features doubles), each row gets one probability column per preset, one aggregation
+    takes all the means, and ``stack`` turns them into one row per preset.
+    """
+    from framelab.functions.arrays import weighted_sum
+    from framelab.functions.math import log_loss_term, sigmoid
     rows = usable
     for name, (fs, scaled) in result.inputs.items():
         rows = rows.withColumn(name, fr.feature_array(fs))
         if scaled:
             rows = stats.standardize(rows, result.stats[name], name, name, width=FEATURE_WIDTH[fs])
-    parts = []
-    for p in result.presets:
-        step = steps.get(p.name, {}).get("1se", 1)
-        probs = preset_probabilities(spark, rows, result, p, step).join(usable.select("frame_id", "label"), "frame_id")
-        from framelab.functions.math import log_loss_term
-        parts.append(probs.agg(F.avg(log_loss_term("label", "prob", 1e-15)).alias("train_log_loss"))
-                     .select(F.lit(p.name).alias("model"),
-                             F.lit(result.lambdas[p.name][step - 1]).alias("lambda"), "train_log_loss",
-                             F.lit(int(np.count_nonzero(result.weights[p.name][:, step - 1]))).alias("nonzero")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    chosen = {p.name: steps.get(p.name, {}).get("1se", 1) for p in result.presets}
+    weights = {p.name: [float(v) for v in result.weights[p.name][:, chosen[p.name] - 1]] for p in result.presets}
+    names = [p.name for p in result.presets]
+    schema = "_k int, " + ", ".join(f"`w_{n}` array<double>" for n in names)
+    wrow = spark.createDataFrame([tuple([1] + [weights[n] for n in names])], schema)
+    joined = rows.withColumn("_k", F.lit(1)).join(F.broadcast(wrow), "_k")
+    losses = [F.avg(log_loss_term("label", sigmoid(weighted_sum(_input_name(p.feature_set, p.scaled), f"w_{p.name}")),
+                                  1e-15)).alias(f"l_{p.name}") for p in result.presets]
+    wide = joined.agg(*losses)
+    pairs = ", ".join(f"'{n}', `l_{n}`" for n in names)
+    long = wide.select(F.expr(f"stack({len(names)}, {pairs}) AS (model, train_log_loss)"))
+    info = spark.createDataFrame(
+        [(n, float(result.lambdas[n][chosen[n] - 1]), int(np.count_nonzero(weights[n]))) for n in names],
+        "model string, lambda double, nonzero int")
+    return info.join(long, "model").select("model", "lambda", "train_log_loss", "nonzero")
 
 
 def linear_sweep(spark: SparkSession, tables_dir: str, k: int = FOLD_COUNT, steps: int = PATH_STEPS,

@@ -250,3 +250,31 @@ UNION_SPLITS_SQL = """
 SELECT frame_id, split, prob FROM model_scores
 WHERE lower(trim(model)) = 'net_1' AND split IN ('train', 'validation')
 """
+
+
+def label_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames whose copies carry both labels: re-ingestions that corrected (or contradicted) the state.
+
+    One row per such frame: number of rows, distinct ingestion times, and the label of
+    the current version.  A single ``groupBy(frame_id)`` with map-side partial
+    aggregation, so a frame copied many times does not gather its copies in one task.
+    """
+    frames = Tables(spark, tables_dir).frames.select("frame_id", "ingested_at", "estado")
+    label = _encode_label("estado")
+    per_frame = frames.groupBy("frame_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("ingested_at").alias("n_versions"),
+        F.max(label).alias("_hi"), F.min(label).alias("_lo"),
+        F.max_by(label, F.struct("ingested_at", "estado")).alias("current_label"))
+    return per_frame.where((F.col("_hi") == 1) & (F.col("_lo") == 0)).select(
+        "frame_id", "n_rows", "n_versions", "current_label")
+
+
+LABEL_CORRECTIONS_SQL = f"""
+WITH l AS (SELECT frame_id, ingested_at, estado, {LABEL_SQL} AS label FROM frames),
+cur AS (SELECT frame_id, label AS current_label FROM l
+        QUALIFY row_number() OVER (PARTITION BY frame_id ORDER BY ingested_at DESC, estado DESC NULLS LAST) = 1)
+SELECT l.frame_id, count(*) AS n_rows, count(DISTINCT ingested_at) AS n_versions, cur.current_label
+FROM l JOIN cur ON l.frame_id = cur.frame_id
+GROUP BY l.frame_id, cur.current_label HAVING max(label) = 1 AND min(label) = 0
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelab.functions.labels import threshold_class as _threshold
+from framelab.functions.math import log_loss_term
 from framelab.operators import crossval, evaluation
 from framelab.sources import sinks
 from framelab.sources.tables import Tables
@@ -250,3 +251,56 @@ def write_metrics(spark: SparkSession, tables_dir: str, path: str | None = None,
         sinks.write_metrics(board, path, overwrite=overwrite)
     return board
 
+
+
+def _validation_with_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation scores with labels, plus the capture time and camera of the frame's current version."""
+    t = Tables(spark, tables_dir)
+    scored = evaluation.scored_labels(t.model_scores, t.frames, "validation")
+    from framelab.operators.frames import latest_versions
+    info = latest_versions(t.frames.select("frame_id", "camera_id", "captured_at", "ingested_at", "estado"))
+    return scored.join(info.select("frame_id", "camera_id", "captured_at"), "frame_id")
+
+
+def accuracy_by_daylight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation accuracy and cross-entropy of every model per daylight class of the capture hour.
+
+    Night frames are darker; this shows whether a model's errors concentrate there.
+    Frames without a capture time form the null class.
+    """
+    from framelab.functions.time import daylight_bucket as bucket, hour_of
+    rows = _validation_with_frames(spark, tables_dir).withColumn("claro", bucket(hour_of("captured_at")))
+    correct = ((F.col("prob") > 0.5).cast("int") == F.col("label")).cast("double")
+    return rows.groupBy("model", "claro").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(correct).alias("accuracy"),
+        F.avg(log_loss_term("label", "prob", 1e-7)).alias("bce"))
+
+
+ACCURACY_BY_DAYLIGHT_SQL = f"""
+WITH s AS ({SCORED_LABELS_SQL.format(split='validation')}),
+f AS (SELECT frame_id, captured_at FROM ({LATEST_FRAMES_SQL}))
+SELECT s.model, CAST(CASE WHEN captured_at IS NULL THEN NULL
+     WHEN hour(captured_at) <= 5 THEN -1 WHEN hour(captured_at) <= 9 THEN 0
+     WHEN hour(captured_at) <= 16 THEN 1 WHEN hour(captured_at) <= 18 THEN 0 ELSE -1 END AS INTEGER) AS claro,
+       count(*) AS n, avg(CAST(CAST(prob > 0.5 AS INTEGER) = label AS DOUBLE)) AS accuracy,
+       avg({_loss_sql('1e-7')}) AS bce
+FROM s JOIN f ON s.frame_id = f.frame_id GROUP BY ALL
+"""
+
+
+def accuracy_by_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation accuracy and cross-entropy of every model per camera, to find cameras a model fails on."""
+    rows = _validation_with_frames(spark, tables_dir)
+    correct = ((F.col("prob") > 0.5).cast("int") == F.col("label")).cast("double")
+    return rows.groupBy("model", "camera_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(correct).alias("accuracy"),
+        F.avg(log_loss_term("label", "prob", 1e-7)).alias("bce"))
+
+
+ACCURACY_BY_CAMERA_SQL = f"""
+WITH s AS ({SCORED_LABELS_SQL.format(split='validation')}),
+f AS (SELECT frame_id, camera_id FROM ({LATEST_FRAMES_SQL}))
+SELECT s.model, f.camera_id, count(*) AS n, avg(CAST(CAST(prob > 0.5 AS INTEGER) = label AS DOUBLE)) AS accuracy,
+       avg({_loss_sql('1e-7')}) AS bce
+FROM s JOIN f ON s.frame_id = f.frame_id GROUP BY ALL
+"""
