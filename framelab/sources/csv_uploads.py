@@ -30,14 +30,16 @@ def _clean_line() -> F.Column:
 
 
 def header_layouts(csv_lines: DataFrame) -> DataFrame:
-    """(file_name, n_fields, pixel_idx, estado_idx, hora_idx) from line 1 of every file; indices 1-based."""
+    """(file_name, n_fields, pixel_mask, estado_idx, hora_idx) from line 1 of every file.
+
+    ``pixel_mask`` flags the pixel fields (names X1, X2, ...) in header order; indices are 1-based.
+    """
     headers = csv_lines.where(F.col("line_no") == 1).select(
         "file_name", F.split(_clean_line(), ",", -1).alias("names")).dropDuplicates(["file_name"])
-    idx = F.sequence(F.lit(1), F.size("names"))
     return headers.select(
         "file_name",
         F.size("names").alias("n_fields"),
-        F.filter(idx, lambda i: F.element_at(F.col("names"), i).rlike(PIXEL_NAME_PATTERN)).alias("pixel_idx"),
+        F.transform("names", lambda n: n.rlike(PIXEL_NAME_PATTERN)).alias("pixel_mask"),
         F.array_position(F.col("names"), "estado").cast("int").alias("estado_idx"),
         F.array_position(F.col("names"), "hora").cast("int").alias("hora_idx"))
 
@@ -63,7 +65,10 @@ def parse_lines(csv_lines: DataFrame) -> DataFrame:
         "file_name", "line_no", _clean_line().alias("text"))
     layouts = header_layouts(csv_lines)
     joined = data.join(layouts, "file_name", "left").withColumn("fields", F.split("text", ",", -1))
-    pixel_text = F.transform(F.col("pixel_idx"), lambda i: F.element_at(F.col("fields"), i))
+    # Lambdas iterate over the split fields themselves and never index back into them: the
+    # optimizer may inline the split into an expression, and indexing it per element would
+    # re-split the whole line for every field.
+    pixel_text = F.filter(F.col("fields"), lambda x, i: F.element_at(F.col("pixel_mask"), i + 1))
     estado_raw = F.element_at(F.col("fields"), F.col("estado_idx"))
     hora = F.element_at(F.col("fields"), F.col("hora_idx"))
     good_pixels = F.forall(pixel_text, lambda x: (x == "NA") | x.rlike(NUMBER_PATTERN))
