@@ -8,6 +8,13 @@ partial sums either on the driver (few partitions) or chunk-wise on the executor
 partition when there are thousands of partitions.  The broadcast is
 released after the pass.  Rows never leave the executors; only parameter-sized
 vectors move.
+
+Iterative fits read the same rows hundreds of times.  For them the rows are first
+encoded into ``RowBlocks``: Arrow IPC blocks of bounded size, persisted once on the
+executors.  A pass over blocks is a plain job over the cached blocks whose
+per-partition sums are combined with ``treeReduce``, so no query is planned per pass
+(on small data planning costs several times the pass itself).  Lost blocks are
+recomputed from the DataFrame's lineage.
 """
 
 from __future__ import annotations
@@ -16,7 +23,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 import framelab
@@ -40,11 +47,77 @@ DIRECT_COLLECT_PARTITIONS = 64
 GROUP_BYTES = 256 << 20
 
 
-def sum_over_rows(data: DataFrame, columns: Sequence[str], params: np.ndarray,
+BLOCK_BYTES = 32 << 20
+
+
+def _encode_blocks(batches):
+    """Arrow batches -> one IPC stream per slice of at most about ``BLOCK_BYTES``."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        step = max(1, BLOCK_BYTES // max(1, batch.nbytes // batch.num_rows))
+        for start in range(0, batch.num_rows, step):
+            piece = batch.slice(start, step)
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, piece.schema) as writer:
+                writer.write_batch(piece)
+            yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], type=pa.binary())],
+                                             names=["block"])
+
+
+def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.add(a, b, dtype=np.float64)
+
+
+class RowBlocks:
+    """Chosen columns of a DataFrame, cached on the executors as Arrow blocks for repeated passes.
+
+    The blocks keep the DataFrame's partitioning; ``release`` drops them.  Building the
+    blocks runs the DataFrame's plan once (it is materialized right away).
+    """
+
+    def __init__(self, data: DataFrame, columns: Sequence[str]):
+        self.columns = list(columns)
+        encoded = data.select(*self.columns).mapInArrow(_encode_blocks, "block binary")
+        self.rdd = encoded.rdd.map(lambda row: row[0]).persist(StorageLevel.MEMORY_AND_DISK)
+        self.partitions = self.rdd.getNumPartitions()
+        self.blocks = self.rdd.count()
+
+    def release(self) -> None:
+        self.rdd.unpersist()
+
+    def sum(self, params: np.ndarray, fn: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], out_size: int,
+            wire_dtype=np.float64) -> np.ndarray:
+        """Sum of ``fn(params, batch)`` over all rows; partial sums travel in ``wire_dtype``."""
+        shared = self.rdd.context.broadcast(np.ascontiguousarray(params, dtype=wire_dtype))
+
+        def per_partition(blobs):
+            w = shared.value
+            acc = np.zeros(out_size, dtype=np.float64)
+            for blob in blobs:
+                for batch in pa.ipc.open_stream(blob):
+                    if batch.num_rows:
+                        acc += fn(w, batch)
+            yield acc.astype(wire_dtype, copy=False)
+
+        # Up to DIRECT_COLLECT_PARTITIONS partial sums go straight to the driver; beyond,
+        # they are first added in a tree of executor tasks.
+        depth = 1 if self.partitions <= DIRECT_COLLECT_PARTITIONS else 2
+        try:
+            total = self.rdd.mapPartitions(per_partition).treeReduce(_add, depth=depth)
+        finally:
+            shared.destroy()
+        return np.asarray(total, dtype=np.float64)
+
+
+def sum_over_rows(data: DataFrame | RowBlocks, columns: Sequence[str], params: np.ndarray,
                   fn: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], out_size: int,
                   wire_dtype=np.float64) -> np.ndarray:
     """Return sum over batches of ``fn(params, batch)`` (each a float64 vector of ``out_size``).
 
+    ``data`` may be ``RowBlocks`` holding (at least) ``columns``; the pass then runs over
+    the cached blocks.
+
     Each partition sums its own batches.  With at most ``DIRECT_COLLECT_PARTITIONS``
     partitions the partial sums are collected as Arrow and added on the driver;
     with more, they are cut into chunks that are summed per chunk on the executors
@@ -53,6 +126,11 @@ def sum_over_rows(data: DataFrame, columns: Sequence[str], params: np.ndarray,
     parameters are broadcast and partial sums shipped (partition sums are accumulated in
     float64 either way; the driver adds in float64).
     """
+    if isinstance(data, RowBlocks):
+        missing = set(columns) - set(data.columns)
+        if missing:
+            raise ValueError(f"row blocks lack columns {sorted(missing)}")
+        return data.sum(params, fn, out_size, wire_dtype)
     sc = data.sparkSession.sparkContext
     shared = sc.broadcast(np.ascontiguousarray(params, dtype=wire_dtype))
     itemsize = np.dtype(wire_dtype).itemsize

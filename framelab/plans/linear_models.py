@@ -11,14 +11,13 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framelab.operators import crossval, linear, logistic_path
 from framelab.operators import frames as fr
 from framelab.operators import stats
-from framelab.operators.passes import batch_matrix, batch_vector, sum_over_rows
+from framelab.operators.passes import RowBlocks, batch_matrix, batch_vector, sum_over_rows
 from framelab.operators.sampling import FOLD_COUNT, FOLD_SEED, HOLDOUT_FRACTION, HOLDOUT_SEED, assign_folds, holdout_split
 from framelab.plans.networks import FEATURE_WIDTH
 from framelab.sources import sinks
@@ -170,8 +169,8 @@ def run_presets(spark: SparkSession, tables_dir: str, presets: tuple[LinearPrese
             rows = stats.standardize(rows, st, name, name, width=FEATURE_WIDTH[fs])
     n = rows.count()
     parts = max(1, min(spark.sparkContext.defaultParallelism, n // 128))
-    data = (rows.select(F.col("label").cast("double").alias("label"), "fold", *inputs)
-            .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
+    data = RowBlocks(rows.select(F.col("label").cast("double").alias("label"), "fold", *inputs)
+                     .repartition(parts), ["label", "fold", *inputs])
     try:
         lmax = _lambda_max(data, [(c, FEATURE_WIDTH[fs]) for c, (fs, _) in inputs.items()])
         problems, lambdas = [], {}
@@ -193,7 +192,7 @@ def run_presets(spark: SparkSession, tables_dir: str, presets: tuple[LinearPrese
                                                       np.full(len(grid_l), alpha)))
         res = logistic_path.fit_paths(data, problems, k, max_passes=max_passes, tol=1e-7)
     finally:
-        data.unpersist()
+        data.release()
     dev_rows, weights, train_rows = [], {}, {}
     for p, pr, w, dev, held in zip(presets, problems, res.weights, res.deviance, res.held_rows):
         weights[p.name] = w

@@ -11,13 +11,13 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framelab.operators import frames as fr
 from framelab.operators import network as nn
 from framelab.operators import stats
+from framelab.operators.passes import RowBlocks
 from framelab.operators.sampling import HOLDOUT_FRACTION, HOLDOUT_SEED, holdout_split
 from framelab.sources.tables import Tables
 
@@ -37,7 +37,7 @@ DEFAULT_INPUTS = (InputSpec("features", "pixels_time", True),)
 
 @dataclass
 class NetworkData:
-    data: DataFrame
+    data: RowBlocks
     widths: dict[str, int]
     stats: dict[str, DataFrame]
     inputs: tuple[InputSpec, ...]
@@ -68,9 +68,8 @@ def prepare(spark: SparkSession, tables_dir: str, inputs: tuple[InputSpec, ...]
         cols.append(spec.name)
     n = rows.count()
     parts = max(1, min(spark.sparkContext.defaultParallelism, n // 128))
-    data = (rows.select("frame_id", F.col("label").cast("double").alias("label"), "role", *cols)
-            .repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
-    data.count()
+    data = RowBlocks(rows.select(F.col("label").cast("double").alias("label"), "role", *cols).repartition(parts),
+                     ["label", "role", *cols])
     widths = {s.name: FEATURE_WIDTH[s.feature_set] for s in inputs}
     return NetworkData(data, widths, stat_tables, tuple(inputs))
 
@@ -107,7 +106,7 @@ def train(spark: SparkSession, tables_dir: str, specs: tuple[nn.NetworkSpec, ...
         try:
             trained = nn.train_networks(prepared.data, list(specs), prepared.widths, epochs)
         finally:
-            prepared.data.unpersist()
+            prepared.data.release()
         _RUNS[key] = (prepared, trained)
     return _RUNS[key]
 

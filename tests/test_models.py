@@ -65,6 +65,36 @@ def test_pass_sums_do_not_depend_on_partitioning(spark):
     assert np.allclose(one, chunked)
 
 
+def test_row_block_passes_match_one_local_batch(spark):
+    x, y = _synthetic(n=150)
+    roles = np.where(np.arange(len(y)) % 4 == 0, 2, 1)
+    df = _frame(spark, x, y, roles)
+    layout = nn.Layout([nn.NetworkSpec(hidden=(7,))], {"features": x.shape[1]})
+    w = nn.init_params(layout)
+    fn = nn._batch_sums(layout, "label", "role")
+    cols = ["features", "label", "role"]
+    whole = pa.RecordBatch.from_arrays([pa.array(list(x)), pa.array(y), pa.array(roles.astype(np.int32))],
+                                       names=cols)
+    expected = fn(w, whole)
+    saved = passes.DIRECT_COLLECT_PARTITIONS, passes.BLOCK_BYTES
+    # Blocks of a few rows each and a tree of partial sums instead of a direct collect.
+    passes.DIRECT_COLLECT_PARTITIONS, passes.BLOCK_BYTES = 2, 600
+    try:
+        blocks = passes.RowBlocks(df.repartition(5), cols)
+        try:
+            assert blocks.partitions == 5 and blocks.blocks > 5
+            got = sum_over_rows(blocks, cols, w, fn, layout.size + 6)
+            got32 = blocks.sum(w, fn, layout.size + 6, wire_dtype=np.float32)
+            with pytest.raises(ValueError):
+                sum_over_rows(blocks, ["features", "fold"], w, fn, layout.size + 6)
+        finally:
+            blocks.release()
+    finally:
+        passes.DIRECT_COLLECT_PARTITIONS, passes.BLOCK_BYTES = saved
+    assert np.allclose(got, expected, rtol=1e-10, atol=1e-10)
+    assert np.allclose(got32, expected, rtol=1e-4, atol=1e-4)
+
+
 def test_training_reduces_cross_entropy(spark):
     x, y = _synthetic()
     roles = np.where(np.arange(len(y)) % 3 == 0, 2, 1)
