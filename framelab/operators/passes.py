@@ -19,6 +19,7 @@ recomputed from the DataFrame's lineage.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -69,6 +70,21 @@ def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.add(a, b, dtype=np.float64)
 
 
+DRIVER_RESULT_BYTES = 256 << 20
+
+
+def tree_depth(partitions: int, result_bytes: int) -> int:
+    """Smallest ``treeReduce`` depth whose last fan-in to the driver stays within both
+    ``DIRECT_COLLECT_PARTITIONS`` partial sums and ``DRIVER_RESULT_BYTES`` (well under
+    Spark's default ``spark.driver.maxResultSize``)."""
+    depth = 1
+    while True:
+        fan_in = math.ceil(partitions ** (1.0 / depth))
+        if fan_in <= 2 or (fan_in <= DIRECT_COLLECT_PARTITIONS and fan_in * result_bytes <= DRIVER_RESULT_BYTES):
+            return depth
+        depth += 1
+
+
 class RowBlocks:
     """Chosen columns of a DataFrame, cached on the executors as Arrow blocks for repeated passes.
 
@@ -100,9 +116,9 @@ class RowBlocks:
                         acc += fn(w, batch)
             yield acc.astype(wire_dtype, copy=False)
 
-        # Up to DIRECT_COLLECT_PARTITIONS partial sums go straight to the driver; beyond,
-        # they are first added in a tree of executor tasks.
-        depth = 1 if self.partitions <= DIRECT_COLLECT_PARTITIONS else 2
+        # Few, small partial sums go straight to the driver; otherwise they are first
+        # added in a tree of executor tasks.
+        depth = tree_depth(self.partitions, out_size * np.dtype(wire_dtype).itemsize)
         try:
             total = self.rdd.mapPartitions(per_partition).treeReduce(_add, depth=depth)
         finally:

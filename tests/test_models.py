@@ -95,6 +95,14 @@ def test_row_block_passes_match_one_local_batch(spark):
     assert np.allclose(got32, expected, rtol=1e-4, atol=1e-4)
 
 
+def test_tree_depth_bounds_what_reaches_the_driver():
+    assert passes.tree_depth(8, 1 << 20) == 1
+    assert passes.tree_depth(500, 1 << 20) == 2
+    # 64 partial sums of 38 MB would pass Spark's default 1 GB result limit.
+    assert passes.tree_depth(64, 38 << 20) == 3
+    assert passes.tree_depth(8, 38 << 20) == 2
+
+
 def test_training_reduces_cross_entropy(spark):
     x, y = _synthetic()
     roles = np.where(np.arange(len(y)) % 3 == 0, 2, 1)
