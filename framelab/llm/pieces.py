@@ -6,8 +6,8 @@ begins.  A later piece can begin only within the length of the longest piece, an
 no more than that: as soon as the paths from all positions of this window meet in one boundary, the
 pieces before it are final and leave memory.
 
-No piece continues from a word into the space after it, so all paths meet there.  Texts are cut at
-these places, and the ids of frequent words are kept.
+Between two characters that are neighbours in no piece, such as a letter and the space after it, all
+paths meet at once.  Texts are cut at these places, and the ids of frequent parts are kept.
 
 The ids are those of the SentencePiece library for BPE models with identity normalization.  A null
 text has null ids; an empty one has none.
@@ -15,7 +15,7 @@ text has null ids; an empty one has none.
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,7 +35,7 @@ SPACE = "▁"
 class PieceCodec:
     """Encode and decode texts with one model; ids are little-endian 32-bit integers."""
 
-    def __init__(self, model_file: str, kept_words: int = 300_000):
+    def __init__(self, model_file: str, most_kept: int = 400_000):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in ids]
@@ -47,10 +47,11 @@ class PieceCodec:
             self._texts[i] = bytes([b])
         self._longest = max(map(len, self._ids))
         self._apart: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, bytes] = {}
-        self._kept_words = kept_words
-        crossing = re.compile(f"[^{SPACE}]{SPACE}")
-        self._cuts_at_spaces = not any(crossing.search(piece) for piece in self._ids)
+        self._kept: dict[str, bytes] = {}
+        self._most_kept = most_kept
+        # Neighbouring characters of any piece: between all others, the paths meet.
+        self._joined = {piece[i:i + 2] for piece in self._ids for i in range(len(piece) - 1)}
+        self._joins_spaces = any(pair[1] == SPACE != pair[0] for pair in self._joined)
 
     def _merged(self, text: str) -> list[str]:
         """Plain BPE of a short string: merge the neighbours that make the best piece until none do."""
@@ -80,47 +81,56 @@ class PieceCodec:
                 if (piece in self._ids or end - start == 1) and self._stay_apart(last[start], piece):
                     last[end] = piece
                     break
-            if end - final >= 4 * self._longest or end == len(text):
-                window = range(max(final, end - self._longest + 1), end + 1) if end < len(text) else (end,)
-                meeting = set.intersection(*[set(self._boundaries(last, at, final)) for at in window])
-                path = sorted(x for x in self._boundaries(last, max(meeting), final) if x > final)
-                yield from (last[at] for at in path)
-                final = max(meeting)
+            if end - final >= 4 * self._longest and end < len(text):
+                window = range(end - self._longest + 1, end + 1)
+                meeting = max(set.intersection(*[{final, *self._path(last, at, final)} for at in window]))
+                yield from (last[at] for at in self._path(last, meeting, final))
+                final = meeting
                 last = {at: piece for at, piece in last.items() if at >= final}
+        yield from (last[at] for at in self._path(last, len(text), final))
 
     @staticmethod
-    def _boundaries(last: dict[int, str], at: int, final: int) -> Iterator[int]:
+    def _path(last: dict[int, str], at: int, final: int) -> list[int]:
+        """Ends of the pieces that lead from ``final`` to ``at``."""
+        ends = []
         while at > final:
-            yield at
+            ends.append(at)
             at -= len(last[at])
-        yield final
+        return ends[::-1]
 
-    def _encode_part(self, part: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.segments(part):
-            known = self._ids.get(piece)
-            ids += [known] if known is not None else [self._bytes[b] for b in piece.encode()]
-        return np.array(ids, "<i4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        found = self._words.get(word)
+    def _part(self, part: str) -> bytes:
+        found = self._kept.get(part)
         if found is None:
-            found = self._encode_part(SPACE + word)
-            if len(word) < 40:
-                if len(self._words) >= self._kept_words:
-                    self._words.clear()
-                self._words[word] = found
+            ids: list[int] = []
+            for piece in self.segments(part):
+                known = self._ids.get(piece)
+                ids += [known] if known is not None else [self._bytes[b] for b in piece.encode()]
+            found = array("i", ids).tobytes()
+            if len(part) < 40:
+                if len(self._kept) >= self._most_kept:
+                    self._kept.clear()
+                self._kept[part] = found
         return found
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a word with the space before it."""
+        text, begin, found = SPACE + word, 0, []
+        for at in range(1, len(text)):
+            if text[at - 1:at + 1] not in self._joined:
+                found.append(self._part(text[begin:at]))
+                begin = at
+        ids = b"".join([*found, self._part(text[begin:])])
+        if found and len(text) < 16:
+            self._kept[text] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if not self._cuts_at_spaces or "  " in text or text[0] in (" ", SPACE) or text[-1] == " " or SPACE in text:
-            return b"".join(map(self._encode_part, self._parts(SPACE + text.replace(" ", SPACE))))
-        return b"".join(map(self._word, text.split(" ")))
-
-    def _parts(self, text: str) -> list[str]:
-        return re.split(f"(?<=[^{SPACE}])(?={SPACE})", text) if self._cuts_at_spaces else [text]
+        if self._joins_spaces or "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
+            return self._word(text.replace(" ", SPACE))
+        kept = self._kept
+        return b"".join([kept.get(SPACE + word) or self._word(word) for word in text.split(" ")])
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self._texts.__getitem__, np.frombuffer(ids, "<i4").tolist())).decode("utf-8", "replace")[1:]
