@@ -123,9 +123,12 @@ def ablations(ledger: DataFrame, policy: str, rules: tuple[Rule, ...] = RULES) -
 
 
 def keep_passing(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFrame:
-    """The documents that the policy keeps, with the caller's columns unchanged."""
-    return (measured(docs, text).withColumn("failures", failure_bits())
-            .where(passes(policy)).select("row.*"))
+    """The documents that the policy keeps, with the caller's columns unchanged.
+
+    ``explode`` drops the others.  A filter would be moved below the measurements and repeat them.
+    """
+    judged = measured(docs, text).select("row", failure_bits().alias("failures"))
+    return judged.select(F.explode(F.when(passes(policy), F.array("row"))).alias("row")).select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
