@@ -29,15 +29,18 @@ from framelab.llm.texts import packed, read_documents
 SLOTS = 1 << 20
 TOXIC_SAMPLE = 3_000
 PLAIN_SAMPLE = 6_000
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 6, 8)
+REPEATED = (2, 3)
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
 def features(text: str | None) -> np.ndarray:
-    """Sorted slots of a text's words and word beginnings."""
+    """Sorted slots of a text's words and word beginnings, and again of those found several times."""
     words = Words((text or "").lower().encode("utf-8", "replace").translate(_LETTERS_ONLY))
-    found = [words.hashes()] + [words.hashes(n) + np.uint64(n) for n in BEGINNINGS]
-    return np.unique(np.concatenate(found) % np.uint64(SLOTS)).astype(np.int32)
+    found = np.concatenate([words.hashes()] + [words.hashes(n) + np.uint64(n) for n in BEGINNINGS])
+    slots, times = np.unique(found % np.uint64(SLOTS), return_counts=True)
+    again = [(slots[times >= n] * np.uint64(2654435761) + np.uint64(n)) % np.uint64(SLOTS) for n in REPEATED]
+    return np.unique(np.concatenate([slots, *again])).astype(np.int32)
 
 
 @dataclass
@@ -50,7 +53,7 @@ class ToxicityModel:
 
 
 def train(toxic: list[np.ndarray], plain: list[np.ndarray], prior: float, steps: int = 400,
-          rate: float = 0.3, decay: float = 1e-5) -> ToxicityModel:
+          rate: float = 0.3, decay: float = 1e-5, evidence: float = 5.0) -> ToxicityModel:
     """Fit the linear model by full-batch steps on the non-negative risk with logistic loss."""
     if not toxic or not plain:
         return ToxicityModel(np.zeros(SLOTS, np.float32), -30.0)
@@ -58,10 +61,10 @@ def train(toxic: list[np.ndarray], plain: list[np.ndarray], prior: float, steps:
     used, slots = np.unique(np.concatenate(rows), return_inverse=True)
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     is_toxic = np.arange(len(rows)) < len(toxic)
-    # Evidence of toxicity: found in several toxic documents, and there more often than elsewhere.
+    # Evidence of toxicity: in more toxic documents than chance explains, given all other text.
     in_toxic = np.bincount(slots, is_toxic[row], len(used))
-    in_plain = np.bincount(slots, ~is_toxic[row], len(used))
-    keep = ((in_toxic >= max(3, 0.02 * len(toxic))) & (in_toxic / len(toxic) > 2 * in_plain / len(plain)))[slots]
+    by_chance = np.bincount(slots, ~is_toxic[row], len(used)) * len(toxic) / len(plain)
+    keep = (in_toxic > by_chance + evidence * np.sqrt(by_chance + 0.5))[slots]
     slots, row = slots[keep], row[keep]
     weights, intercept = np.zeros(len(used)), 0.0
     speed, speed0 = np.zeros(len(used)), 0.0

@@ -39,7 +39,7 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     toxic = rows["toxic"] == 1
     ranks = rows["score"].rank()
     area = (ranks[toxic].sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
-    assert area > .94 and rows["predicted"][~toxic].mean() < .05
+    assert area > .94 and rows["predicted"][~toxic].mean() < .02
 
 
 def test_toxicity_without_examples(spark):
