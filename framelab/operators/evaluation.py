@@ -71,10 +71,18 @@ def log_loss(scored: DataFrame, eps: float = DEFAULT_EPS) -> DataFrame:
                       F.avg(log_loss_term("label", "prob", eps)).alias("log_loss"))
 
 
-def log_loss_by_model(scored: DataFrame, eps: float = DEFAULT_EPS) -> DataFrame:
-    """(model, n, log_loss) per model."""
-    return scored.groupBy("model").agg(F.count(F.lit(1)).alias("n"),
-                                       F.avg(log_loss_term("label", "prob", eps)).alias("log_loss"))
+def log_loss_by_model(scored: DataFrame, eps: float = DEFAULT_EPS, models: DataFrame | None = None) -> DataFrame:
+    """(model, n, log_loss) per model; with ``models``, also for those without a row, with n = 0."""
+    losses = scored.groupBy("model").agg(F.count(F.lit(1)).alias("n"),
+                                         F.avg(log_loss_term("label", "prob", eps)).alias("log_loss"))
+    if models is None:
+        return losses
+    return models.join(losses, "model", "left").select("model", F.coalesce("n", F.lit(0)).alias("n"), "log_loss")
+
+
+def model_names(table: DataFrame) -> DataFrame:
+    """Distinct model names of a table, trimmed and case-folded."""
+    return table.select(model_key("model").alias("model")).distinct()
 
 
 def accuracy_by_model(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -99,13 +107,16 @@ def leaderboard(scored: DataFrame, eps: float = NETWORK_EPS, threshold: float =
 
 
 def penalized_log_loss(scored_train: DataFrame, coefficients: DataFrame, lam: float = 0.1,
-                       eps: float = DEFAULT_EPS) -> DataFrame:
-    """Training log loss plus lam * sum of squared weights (intercept excluded, no factor 1/2)."""
-    losses = log_loss_by_model(scored_train, eps).select("model", "log_loss")
-    penalty = (coefficients.where(F.col("pos") >= 1)
-               .groupBy(model_key("model").alias("model"))
-               .agg((F.lit(float(lam)) * F.sum(F.col("coef") * F.col("coef"))).alias("penalty")))
-    return (losses.join(penalty, "model")
+                       eps: float = DEFAULT_EPS, models: DataFrame | None = None) -> DataFrame:
+    """Training log loss plus lam * sum of squared weights (intercept excluded, no factor 1/2).
+
+    An intercept alone has penalty 0.  With ``models``, those of them that have weights but no usable
+    training score appear too, with a null loss.
+    """
+    square = F.when(F.col("pos") >= 1, F.col("coef") * F.col("coef")).otherwise(0.0)
+    penalty = (coefficients.groupBy(model_key("model").alias("model"))
+               .agg((F.lit(float(lam)) * F.sum(square)).alias("penalty")))
+    return (log_loss_by_model(scored_train, eps, models).join(penalty, "model")
             .select("model", "log_loss", "penalty",
                     (F.col("log_loss") + F.col("penalty")).alias("penalized_log_loss")))
 

@@ -71,11 +71,14 @@ def write_clean_frames(frames: DataFrame, out_dir: str, length: int = PIXELS_PER
     return clean_path, rejected_path
 
 
-def training_frames(frames: DataFrame, length: int = PIXELS_PER_FRAME) -> DataFrame:
-    """Cleaned frames fit for model input: non-null label and time, exactly ``length`` non-null pixels."""
+def training_frames(frames: DataFrame, length: int = PIXELS_PER_FRAME, needs_time: bool = True) -> DataFrame:
+    """Cleaned frames fit for model input: non-null label, exactly ``length`` non-null pixels.
+
+    Feature sets with time features also need a capture time; for pixels alone pass ``needs_time=False``.
+    """
     cleaned = latest_versions(frames).withColumn("label", encode_label("estado"))
-    return cleaned.where(F.col("label").isNotNull() & F.col("captured_at").isNotNull()
-                         & all_present("pixels", length))
+    usable = cleaned.where(F.col("label").isNotNull() & all_present("pixels", length))
+    return usable.where(F.col("captured_at").isNotNull()) if needs_time else usable
 
 
 def with_time_features(df: DataFrame, ts: str = "captured_at") -> DataFrame:

@@ -27,8 +27,8 @@ DEFAULT_LAMBDA = 0.1
 PATH_STEPS = 50
 
 
-def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fr.with_time_features(fr.training_frames(Tables(spark, tables_dir).frames))
+def _usable(spark: SparkSession, tables_dir: str, needs_time: bool = True) -> DataFrame:
+    return fr.with_time_features(fr.training_frames(Tables(spark, tables_dir).frames, needs_time=needs_time))
 
 
 def _frozen(spark: SparkSession, st: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def _frozen(spark: SparkSession, st: DataFrame) -> DataFrame:
 def linear_inputs(spark: SparkSession, tables_dir: str, feature_set: str = "pixels",
                   scaled: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """(frame_id, label, features) of training-ready frames; z-scored by their own statistics if asked."""
-    rows = _usable(spark, tables_dir).select("frame_id", "label", fr.feature_array(feature_set).alias("features"))
+    usable = _usable(spark, tables_dir, needs_time=bool(fr.FEATURE_SETS[feature_set]))
+    rows = usable.select("frame_id", "label", fr.feature_array(feature_set).alias("features"))
     if not scaled:
         return rows, None
     st = _frozen(spark, stats.feature_stats(rows.select("frame_id", F.col("features").alias("pixels"))))

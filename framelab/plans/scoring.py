@@ -90,27 +90,32 @@ FROM ({SCORED_LABELS_SQL.format(split='validation')}) WHERE model = 'net_1'
 
 def log_loss_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training log loss of every saved model."""
-    return evaluation.log_loss_by_model(_scored(spark, tables_dir, "train"))
+    scored_in_training = Tables(spark, tables_dir).model_scores.where(F.col("split") == "train")
+    return evaluation.log_loss_by_model(_scored(spark, tables_dir, "train"),
+                                        models=evaluation.model_names(scored_in_training))
 
 
 LOG_LOSS_BY_MODEL_SQL = f"""
-SELECT model, count(*) AS n, avg({_loss_sql('1e-15')}) AS log_loss
-FROM ({SCORED_LABELS_SQL.format(split='train')}) GROUP BY model
+SELECT m.model, count(s.prob) AS n, avg({_loss_sql('1e-15')}) AS log_loss
+FROM (SELECT DISTINCT lower(trim(model)) AS model FROM model_scores WHERE split = 'train') m
+LEFT JOIN ({SCORED_LABELS_SQL.format(split='train')}) s ON m.model = s.model GROUP BY m.model
 """
 
 
 def penalized_log_loss(spark: SparkSession, tables_dir: str, lam: float = 0.1) -> DataFrame:
     """Training log loss plus lam times the squared saved weights, per model."""
     t = Tables(spark, tables_dir)
-    return evaluation.penalized_log_loss(_scored(spark, tables_dir, "train"), t.coefficients, lam)
+    return evaluation.penalized_log_loss(_scored(spark, tables_dir, "train"), t.coefficients, lam,
+                                         models=evaluation.model_names(t.model_scores))
 
 
 PENALIZED_LOG_LOSS_SQL = f"""
 WITH l AS ({LOG_LOSS_BY_MODEL_SQL}),
-p AS (SELECT lower(trim(model)) AS model, 0.1 * sum(coef * coef) AS penalty FROM coefficients
-      WHERE pos >= 1 GROUP BY 1)
-SELECT l.model, l.log_loss, p.penalty, l.log_loss + p.penalty AS penalized_log_loss
-FROM l JOIN p ON l.model = p.model
+p AS (SELECT lower(trim(model)) AS model, 0.1 * sum(CASE WHEN pos >= 1 THEN coef * coef ELSE 0 END) AS penalty
+      FROM coefficients GROUP BY 1)
+SELECT p.model, l.log_loss, p.penalty, l.log_loss + p.penalty AS penalized_log_loss
+FROM p LEFT JOIN l ON l.model = p.model
+WHERE p.model IN (SELECT lower(trim(model)) FROM model_scores)
 """
 
 

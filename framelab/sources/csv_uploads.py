@@ -32,7 +32,8 @@ def _clean_line() -> F.Column:
 def header_layouts(csv_lines: DataFrame) -> DataFrame:
     """(file_name, n_fields, pixel_mask, estado_idx, hora_idx) from line 1 of every file.
 
-    ``pixel_mask`` flags the pixel fields (names X1, X2, ...) in header order; indices are 1-based.
+    ``pixel_mask`` flags the pixel fields (names X1, X2, ...) in header order; indices are 1-based and
+    null where the header lacks the field.
     """
     headers = csv_lines.where(F.col("line_no") == 1).select(
         "file_name", F.split(_clean_line(), ",", -1).alias("names")).dropDuplicates(["file_name"])
@@ -40,8 +41,8 @@ def header_layouts(csv_lines: DataFrame) -> DataFrame:
         "file_name",
         F.size("names").alias("n_fields"),
         F.transform("names", lambda n: n.rlike(PIXEL_NAME_PATTERN)).alias("pixel_mask"),
-        F.array_position(F.col("names"), "estado").cast("int").alias("estado_idx"),
-        F.array_position(F.col("names"), "hora").cast("int").alias("hora_idx"))
+        F.nullif(F.array_position("names", "estado"), F.lit(0)).cast("int").alias("estado_idx"),
+        F.nullif(F.array_position("names", "hora"), F.lit(0)).cast("int").alias("hora_idx"))
 
 
 def header_fields(csv_lines: DataFrame) -> DataFrame:
@@ -75,6 +76,7 @@ def parse_lines(csv_lines: DataFrame) -> DataFrame:
     reason = (F.when(F.col("n_fields").isNull(), F.lit("file has no header line"))
               .when(F.col("estado_idx").isNull() | F.col("hora_idx").isNull(),
                     F.lit("header lacks estado or hora"))
+              .when(~F.exists("pixel_mask", lambda is_pixel: is_pixel), F.lit("header lacks pixel columns"))
               .when(F.col("text") == "", F.lit("empty line"))
               .when(F.size("fields") != F.col("n_fields"), F.lit("field count differs from header"))
               .when(~good_pixels, F.lit("pixel is not a number"))

@@ -35,3 +35,15 @@ def test_scan_numbers_valid_lines_and_header_match(spark):
     assert [r.id for r in scanned] == [1, 2, 3] and scanned[2].hora == "2026-03-01 10:11:12"
     names = {(r.pos, r.name) for r in csv_uploads.select_matching(_lines(spark), "X").collect()}
     assert names == {(1, "X1"), (2, "X2"), (3, "X3")}
+
+
+def test_files_with_bad_headers_are_quarantined_and_good_ones_survive(spark):
+    rows = [("good.csv", 1, "X1,X2,estado,hora"), ("good.csv", 2, "0.1,0.2,abierta,05:59:00"),
+            ("no_label.csv", 1, "X1,X2,hora"), ("no_label.csv", 2, "0.1,0.2,05:59:00"),
+            ("no_time.csv", 1, "X1,X2,estado"), ("no_time.csv", 2, "0.1,0.2,abierta"),
+            ("no_pixels.csv", 1, "estado,hora"), ("no_pixels.csv", 2, "abierta,05:59:00")]
+    good, bad = csv_uploads.ingest_csv_uploads(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert [(r.file_name, r.pixels) for r in good.collect()] == [("good.csv", [0.1, 0.2])]
+    assert {r.file_name: r.reason for r in bad.collect()} == {
+        "no_label.csv": "header lacks estado or hora", "no_time.csv": "header lacks estado or hora",
+        "no_pixels.csv": "header lacks pixel columns"}

@@ -134,3 +134,21 @@ def test_sigmoid_is_finite_far_out(spark):
     df = spark.createDataFrame([(-800.0,), (800.0,)], "x double")
     vals = [r[0] for r in df.select(sigmoid("x")).collect()]
     assert vals[0] == pytest.approx(0.0, abs=1e-300) and vals[1] == 1.0 and not any(math.isnan(v) for v in vals)
+
+
+def test_losses_keep_models_without_weights_or_usable_rows(spark):
+    scored = spark.createDataFrame([("a", 1, 0.5, 1)], "model string, frame_id long, prob double, label int")
+    models = spark.createDataFrame([("a",), ("b",)], "model string")
+    coefs = spark.createDataFrame([("A ", 0, 3.0), ("b", 1, 2.0)], "model string, pos int, coef double")
+    losses = {r.model: (r.n, r.log_loss) for r in evaluation.log_loss_by_model(scored, models=models).collect()}
+    assert losses["b"] == (0, None) and losses["a"][0] == 1
+    rows = {r.model: (r.penalty, r.penalized_log_loss) for r in
+            evaluation.penalized_log_loss(scored, coefs, 0.1, models=models).collect()}
+    assert rows["a"] == (0.0, losses["a"][1]) and rows["b"] == (pytest.approx(0.4), None)
+
+
+def test_only_time_features_need_a_capture_time(spark):
+    frames = spark.createDataFrame([(1, None, "2026-03-01 00:00:00", "abierta", [0.1, 0.2])],
+                                   "frame_id long, captured_at string, ingested_at string, estado string, pixels array<double>")
+    from framelab.operators.frames import training_frames
+    assert training_frames(frames, 2).count() == 0 and training_frames(frames, 2, needs_time=False).count() == 1
