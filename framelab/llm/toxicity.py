@@ -52,20 +52,26 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.weights[slots].sum() + self.intercept, -30, 30))))
 
 
+def _documents_with(rows: list[np.ndarray]) -> np.ndarray:
+    """In how many of the documents each slot occurs."""
+    found = np.zeros(SLOTS)
+    for slots in rows:
+        found[slots] += 1
+    return found
+
+
 def train(toxic: list[np.ndarray], plain: list[np.ndarray], prior: float, steps: int = 400,
           rate: float = 0.3, decay: float = 1e-5, evidence: float = 5.0) -> ToxicityModel:
     """Fit the linear model by full-batch steps on the non-negative risk with logistic loss."""
     if not toxic or not plain:
         return ToxicityModel(np.zeros(SLOTS, np.float32), -30.0)
-    rows = toxic + plain
-    used, slots = np.unique(np.concatenate(rows), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    is_toxic = np.arange(len(rows)) < len(toxic)
     # Evidence of toxicity: in more toxic documents than chance explains, given all other text.
-    in_toxic = np.bincount(slots, is_toxic[row], len(used))
-    by_chance = np.bincount(slots, ~is_toxic[row], len(used)) * len(toxic) / len(plain)
-    keep = (in_toxic > by_chance + evidence * np.sqrt(by_chance + 0.5))[slots]
-    slots, row = slots[keep], row[keep]
+    by_chance = _documents_with(plain) * len(toxic) / len(plain)
+    keep = _documents_with(toxic) > by_chance + evidence * np.sqrt(by_chance + 0.5)
+    place = np.cumsum(keep) - 1
+    rows = [place[r[keep[r]]] for r in toxic + plain]
+    slots, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    is_toxic, used = np.arange(len(rows)) < len(toxic), np.flatnonzero(keep)
     weights, intercept = np.zeros(len(used)), 0.0
     speed, speed0 = np.zeros(len(used)), 0.0
     share = np.where(is_toxic, prior / len(toxic), 1 / len(plain))
