@@ -66,7 +66,7 @@ def chosen_paths(tokens: np.ndarray, similarity: float = SIMILARITY, repeats: in
 
 
 def buckets(paths: DataFrame, most: int = BUCKET, depth: int = DEPTH) -> DataFrame:
-    """(bucket, key) of sets (key, paths) that share a path with others, split while too large."""
+    """(bucket, key, n) of sets (key, paths), one row each, that share a path with others, split while too large."""
     rows = paths.select("key", F.explode("paths").alias("path"))
     found = None
     for step in range(depth):
@@ -192,9 +192,9 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, repeats:
 
     texts = docs.select(document_node().alias("node"), F.col("doc_id").cast("long"), "text")
     rows = stored(texts.mapInPandas(prepare, "node long, doc_id long, key long, paths array<array<long>>"), "paths")
-    sets = rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"),
-                                   F.min("node").alias("node"))
-    found = stored(buckets(rows, most), "buckets")
+    sets = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"),
+                                          F.min("node").alias("node"), F.any_value("paths").alias("paths")), "sets")
+    found = stored(buckets(sets, most), "buckets")
     own = found.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
     wanted = own.join(sets, "key").select("node", "key", "copies")
     tokens = stored(texts.select("node", "text").join(wanted, "node")
@@ -204,7 +204,7 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, repeats:
     linked = stored(linked_sets(members, similarity), "links")
     roots = components(linked.where("a <> b").select("a", "b")).withColumnRenamed("node", "key")
     partners = linked.where("a = b").groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("partners"))
-    joined = (sets.join(roots, "key", "left").join(partners, "key", "left")
+    joined = (sets.drop("paths").join(roots, "key", "left").join(partners, "key", "left")
               .select("key", "first_id", F.coalesce("root", "key").alias("root"),
                       (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")))
     classes = joined.groupBy("root").agg(F.min("first_id").alias("class_id"))
