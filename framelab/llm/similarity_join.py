@@ -16,6 +16,7 @@ equal.  An empty table gives no rows; repeated rows are links of each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -67,22 +68,25 @@ def chosen_paths(tokens: np.ndarray, similarity: float = SIMILARITY, repeats: in
 
 def buckets(paths: DataFrame, most: int = BUCKET, depth: int = DEPTH) -> DataFrame:
     """(bucket, key, n) of sets (key, paths), one row each, that share a path with others, split while too large."""
-    rows = paths.select("key", F.explode("paths").alias("path"))
-    found = None
+    rows, found = paths.select("key", "paths"), None
     for step in range(depth):
-        nodes = rows.select("key", F.get("path", F.lit(step)).alias("bucket")).where("bucket <> -1").distinct()
+        # A set's paths stay together as long as they share a bucket, so no (bucket, key) comes twice.
+        node = partial(F.get, index=F.lit(step))
+        nodes = (rows.withColumn("bucket", F.explode(F.array_distinct(F.transform("paths", lambda path: node(path)))))
+                 .where("bucket <> -1")
+                 .withColumn("paths", F.filter("paths", lambda path: node(path) == F.col("bucket"))))
         sizes = nodes.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("members")).where("n > 1")
         sizes = stored(sizes, "buckets")
         small = sizes.where(F.col("n") <= most) if step < depth - 1 else sizes
         # Of buckets with the same members, one is enough.
         small = small.groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
-        level = nodes.join(small, "bucket")
+        level = nodes.select("bucket", "key").join(small, "bucket")
         found = level if found is None else found.unionByName(level)
-        large = sizes.where(F.col("n") > most).select(F.col("bucket").alias("_large"))
+        large = sizes.where(F.col("n") > most).select("bucket")
         if step == depth - 1 or large.isEmpty():
             break
-        rows = stored(rows.withColumn("_large", F.get("path", F.lit(step))).join(large, "_large").drop("_large"), "paths")
+        rows = stored(nodes.join(large, "bucket").select("key", "paths"), "paths")
     return found
 
 
