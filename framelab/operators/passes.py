@@ -34,10 +34,10 @@ import framelab
 cloudpickle.register_pickle_by_value(framelab)
 
 
-def batch_matrix(batch: pa.RecordBatch, col: str, width: int) -> np.ndarray:
-    """A list<double> column of an Arrow batch as an (n, width) float64 matrix."""
+def batch_matrix(batch: pa.RecordBatch, col: str, width: int, dtype=np.float64) -> np.ndarray:
+    """A list column of an Arrow batch as an (n, width) matrix."""
     values = batch.column(col).flatten().to_numpy(zero_copy_only=False)
-    return np.asarray(values, dtype=np.float64).reshape(batch.num_rows, width)
+    return np.asarray(values, dtype=dtype).reshape(batch.num_rows, width)
 
 
 def batch_vector(batch: pa.RecordBatch, col: str) -> np.ndarray:
@@ -85,6 +85,15 @@ def tree_depth(partitions: int, result_bytes: int) -> int:
         depth += 1
 
 
+PARTITION_BYTES = 256 << 20
+
+
+def block_partitions(rows: int, width: int, parallelism: int) -> int:
+    """Partitions for ``rows`` of ``width`` 8-byte numbers: enough to keep each below ``PARTITION_BYTES``,
+    and one per core as long as that leaves 128 rows in each."""
+    return max(1, min(parallelism, rows // 128), math.ceil(8 * rows * width / PARTITION_BYTES))
+
+
 class RowBlocks:
     """Chosen columns of a DataFrame, cached on the executors as Arrow blocks for repeated passes.
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from framelab.operators import crossval, linear, logistic_path
 from framelab.operators import frames as fr
 from framelab.operators import stats
-from framelab.operators.passes import RowBlocks, batch_matrix, batch_vector, sum_over_rows
+from framelab.operators.passes import RowBlocks, batch_matrix, batch_vector, block_partitions, sum_over_rows
 from framelab.operators.sampling import FOLD_COUNT, FOLD_SEED, HOLDOUT_FRACTION, HOLDOUT_SEED, assign_folds, holdout_split
-from framelab.plans.networks import FEATURE_WIDTH
+from framelab.plans.networks import FEATURE_WIDTH, data_key
 from framelab.sources import sinks
 from framelab.sources.tables import Tables
 
@@ -169,7 +169,7 @@ def run_presets(spark: SparkSession, tables_dir: str, presets: tuple[LinearPrese
             stat_tables[name] = st
             rows = stats.standardize(rows, st, name, name, width=FEATURE_WIDTH[fs])
     n = rows.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, n // 128))
+    parts = block_partitions(n, sum(FEATURE_WIDTH[fs] for fs, _ in inputs.values()), spark.sparkContext.defaultParallelism)
     data = RowBlocks(rows.select(F.col("label").cast("double").alias("label"), "fold", *inputs)
                      .repartition(parts), ["label", "fold", *inputs])
     try:
@@ -222,8 +222,7 @@ def _restrict(result: SweepResult, names: set[str]) -> SweepResult:
 def preset_run(spark: SparkSession, tables_dir: str, presets: tuple[LinearPreset, ...], k: int = FOLD_COUNT,
                steps: int = PATH_STEPS) -> SweepResult:
     """``run_presets`` reused within a session: a run that already covers the presets is not repeated."""
-    from framelab.plans.networks import _data_key
-    base = (_data_key(tables_dir), k, steps, spark.sparkContext.applicationId)
+    base = (data_key(spark, tables_dir), k, steps, spark.sparkContext.applicationId)
     for (key_base, covered), result in _RUNS.items():
         if key_base == base and {p.name for p in presets} <= covered:
             wanted = {p.name for p in presets}

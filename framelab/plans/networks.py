@@ -8,7 +8,6 @@ the jobs that fit, report history, evaluate and score the same network train it
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from framelab.operators import frames as fr
 from framelab.operators import network as nn
 from framelab.operators import stats
-from framelab.operators.passes import RowBlocks
+from framelab.operators.passes import RowBlocks, block_partitions
 from framelab.operators.sampling import HOLDOUT_FRACTION, HOLDOUT_SEED, holdout_split
 from framelab.sources.tables import Tables
 
@@ -67,8 +66,10 @@ def prepare(spark: SparkSession, tables_dir: str, inputs: tuple[InputSpec, ...]
             rows = stats.standardize(rows, st, spec.name, spec.name, width=FEATURE_WIDTH[spec.feature_set])
         cols.append(spec.name)
     n = rows.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, n // 128))
-    data = RowBlocks(rows.select(F.col("label").cast("double").alias("label"), "role", *cols).repartition(parts),
+    parts = block_partitions(n, sum(FEATURE_WIDTH[s.feature_set] for s in inputs), spark.sparkContext.defaultParallelism)
+    # Training runs in single precision, so the blocks hold the inputs that way.
+    single = [F.col(c).cast("array<float>").alias(c) for c in cols]
+    data = RowBlocks(rows.select(F.col("label").cast("double").alias("label"), "role", *single).repartition(parts),
                      ["label", "role", *cols])
     widths = {s.name: FEATURE_WIDTH[s.feature_set] for s in inputs}
     return NetworkData(data, widths, stat_tables, tuple(inputs))
@@ -88,19 +89,17 @@ def score_inputs(spark: SparkSession, tables_dir: str, prepared: NetworkData) ->
 _RUNS: dict = {}
 
 
-def _data_key(tables_dir: str) -> tuple:
-    path = os.path.join(tables_dir, "frames.parquet")
-    try:
-        stamp = os.stat(path).st_mtime_ns
-    except OSError:
-        stamp = None
-    return os.path.abspath(tables_dir), stamp
+def data_key(spark: SparkSession, tables_dir: str) -> tuple:
+    """Identifies the files of the ``frames`` table, so that a changed table is never mistaken for the old one."""
+    files = Tables(spark, tables_dir).frames.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tables_dir, *files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
 
 
 def train(spark: SparkSession, tables_dir: str, specs: tuple[nn.NetworkSpec, ...], epochs: int,
           inputs: tuple[InputSpec, ...] = DEFAULT_INPUTS) -> tuple[NetworkData, nn.TrainedNetworks]:
     """Train (or reuse this session's run of) the given networks together."""
-    key = (_data_key(tables_dir), specs, epochs, inputs, spark.sparkContext.applicationId)
+    key = (data_key(spark, tables_dir), specs, epochs, inputs, spark.sparkContext.applicationId)
     if key not in _RUNS:
         prepared = prepare(spark, tables_dir, inputs)
         try:
@@ -197,22 +196,19 @@ def grid_specs(input_col: str = "z_time") -> tuple[nn.NetworkSpec, ...]:
                  for run, l2, u, lr, r in param_grid())
 
 
-def all_networks(spark: SparkSession, tables_dir: str, epochs: int = DEFAULT_EPOCHS):
-    """The hand-picked presets and the grid runs, trained together in one run shared by the jobs below.
-
-    Returns (prepared data, trained networks); presets come first, in preset order, then grid runs.
-    """
-    return train(spark, tables_dir, sweep_specs() + grid_specs(), epochs, SWEEP_INPUTS)
+def train_specs(spark: SparkSession, tables_dir: str, specs: tuple[nn.NetworkSpec, ...], epochs: int = DEFAULT_EPOCHS):
+    """Train the given presets or grid runs together, with only the inputs that they read."""
+    used = {spec.input_col for spec in specs}
+    return train(spark, tables_dir, specs, epochs, tuple(i for i in SWEEP_INPUTS if i.name in used))
 
 
 def grid_search(spark: SparkSession, tables_dir: str, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
     """Every grid setting trained on one split; runs ranked by validation cross-entropy."""
     grid = param_grid()
-    _, trained = all_networks(spark, tables_dir, epochs)
-    first = len(SWEEP_PRESETS)
+    _, trained = train_specs(spark, tables_dir, grid_specs(), epochs)
     rows = []
     for m, (run, l2, units, lr, r) in enumerate(grid):
-        met = _final_metrics(trained, first + m)
+        met = _final_metrics(trained, m)
         rows.append((run, l2, units, lr, r, met.get("binary_crossentropy"), met.get("loss"), met.get("acc")))
     table = spark.createDataFrame(rows, "run int, l2 double, units int, lr double, init_range double, "
                                         "binary_crossentropy double, loss double, acc double")
@@ -265,7 +261,7 @@ def network_sweep(spark: SparkSession, tables_dir: str, epochs: int = DEFAULT_EP
     With ``out_dir`` every preset's probabilities for the frames to score are written
     as an ``id,estado`` CSV folder named after the model.
     """
-    prepared, trained = all_networks(spark, tables_dir, epochs)
+    prepared, trained = train_specs(spark, tables_dir, sweep_specs(), epochs)
     rows = []
     for m, (num, hidden, l2, lr, col) in enumerate(SWEEP_PRESETS):
         met = _final_metrics(trained, m)
