@@ -3,10 +3,14 @@
 Texts become sets of shingles (runs of ``SHINGLE`` words).  A set follows a path of tokens: at each
 step it picks every token whose hash, seeded by the path so far, is below 1 / (similarity * size).
 Similar sets share most tokens and so tend to follow a common path, others soon part.  All sets on one
-path form a bucket.  Buckets of more than ``BUCKET`` sets are split by the next step of the path,
-small ones are compared in full, and what is still large after ``DEPTH`` steps is compared block
-against block.  ``REPEATS`` independent runs find a pair of similarity 0.8 with a probability above
-0.99.  Every comparison uses the whole sets, so no pair below the threshold is ever linked.
+path form a bucket.
+
+First, all sets take one step in each of ``REPEATS`` independent runs, and buckets of up to ``BUCKET``
+sets are compared in full.  The sets of larger ones then take paths of up to ``DEPTH`` steps: large
+buckets are split by the next step, and what is still large after the last is compared block against
+block.  A common path can end on the way, so these sets get more runs (``long_runs``).  Either way a pair
+of similarity 0.8 is missed with a probability of at most exp(-REPEATS), even if one set contains the
+other.  Every comparison uses the whole sets, so no pair below the threshold is ever linked.
 
 Equal sets are joined as one.  A pair that meets in several buckets counts in the first of them only.
 A text of fewer words than a shingle has one token for all its words, and texts without words are
@@ -15,6 +19,7 @@ equal.  An empty table gives no rows; repeated rows are links of each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -48,12 +53,26 @@ def set_key(tokens: np.ndarray) -> int:
     return int(windows(tokens.astype(np.uint64) + np.uint64(1), len(tokens))[0]) >> 1
 
 
+def long_runs(repeats: int = REPEATS, depth: int = DEPTH) -> int:
+    """Runs of ``depth`` steps that miss a pair no more often than ``repeats`` runs of one step.
+
+    At the threshold, a set and one it contains pick one common token a step on average (Poisson).
+    """
+    lost = 0.0
+    for _ in range(depth):
+        lost = math.exp(lost - 1)
+    return math.ceil(-repeats / math.log(lost))
+
+
 def chosen_paths(tokens: np.ndarray, similarity: float = SIMILARITY, repeats: int = REPEATS,
-                 depth: int = DEPTH) -> np.ndarray:
-    """All paths of a set, one row each with the key of every step; -1 after the path has ended."""
+                 depth: int = DEPTH, first: int = 1) -> np.ndarray:
+    """All paths of a set in the runs from number ``first``, one row each with the key of every step.
+
+    Keys are -1 after the path has ended.
+    """
     limit = np.uint64(min(1.0, 1 / (similarity * len(tokens))) * (2**64 - 2**11))
     wide = tokens.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    keys = mix(np.arange(1, repeats + 1, dtype=np.uint64))
+    keys = mix(np.arange(first, first + repeats, dtype=np.uint64))
     done, steps = [], np.empty((repeats, 0), np.uint64)
     for step in range(depth):
         hashes = mix(keys[:, None] ^ wide)
@@ -66,6 +85,26 @@ def chosen_paths(tokens: np.ndarray, similarity: float = SIMILARITY, repeats: in
     return np.vstack([*done, steps]).view(np.int64)
 
 
+def bucket_sizes(nodes: DataFrame) -> DataFrame:
+    """(bucket, n, members) of all buckets of several sets; ``members`` is a hash of their keys."""
+    return stored(nodes.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("members")).where("n > 1"), "buckets")
+
+
+def bucket_sets(nodes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(bucket, key, n) of the sets in the buckets of ``sizes``; of buckets with the same members, one is enough."""
+    chosen = sizes.groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
+    return nodes.select("bucket", "key").join(chosen, "bucket")
+
+
+def first_buckets(steps: DataFrame, most: int = BUCKET) -> tuple[DataFrame, DataFrame]:
+    """(bucket, key, n) for buckets of up to ``most`` sets (key, steps), and the keys of all sets in larger ones."""
+    nodes = steps.select("key", F.explode(F.array_distinct("steps")).alias("bucket"))
+    sizes = bucket_sizes(nodes)
+    large = nodes.join(sizes.where(F.col("n") > most).select("bucket"), "bucket").select("key").distinct()
+    return bucket_sets(nodes, sizes.where(F.col("n") <= most)), large
+
+
 def buckets(paths: DataFrame, most: int = BUCKET, depth: int = DEPTH) -> DataFrame:
     """(bucket, key, n) of sets (key, paths), one row each, that share a path with others, split while too large."""
     rows, found = paths.select("key", "paths"), None
@@ -75,13 +114,8 @@ def buckets(paths: DataFrame, most: int = BUCKET, depth: int = DEPTH) -> DataFra
         nodes = (rows.withColumn("bucket", F.explode(F.array_distinct(F.transform("paths", lambda path: node(path)))))
                  .where("bucket <> -1")
                  .withColumn("paths", F.filter("paths", lambda path: node(path) == F.col("bucket"))))
-        sizes = nodes.groupBy("bucket").agg(
-            F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("key")).alias("members")).where("n > 1")
-        sizes = stored(sizes, "buckets")
-        small = sizes.where(F.col("n") <= most) if step < depth - 1 else sizes
-        # Of buckets with the same members, one is enough.
-        small = small.groupBy("n", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
-        level = nodes.select("bucket", "key").join(small, "bucket")
+        sizes = bucket_sizes(nodes)
+        level = bucket_sets(nodes, sizes.where(F.col("n") <= most) if step < depth - 1 else sizes)
         found = level if found is None else found.unionByName(level)
         large = sizes.where(F.col("n") > most).select("bucket")
         if step == depth - 1 or large.isEmpty():
@@ -90,6 +124,25 @@ def buckets(paths: DataFrame, most: int = BUCKET, depth: int = DEPTH) -> DataFra
     return found
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets share; the diagonal has no meaning."""
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    token = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    shared = np.bincount(token) > 1
+    order = np.cumsum(shared) - 1
+    token, row = order[token[shared[token]]], row[shared[token]]
+    both = np.zeros((len(sets), len(sets)))
+    width = max(1, 8_000_000 // len(sets))  # columns at a time, 32 MB
+    at = np.argsort(token, kind="stable")
+    token, row = token[at], row[at]
+    for first in range(0, int(shared.sum()), width):
+        a, b = np.searchsorted(token, (first, first + width))
+        part = np.zeros((len(sets), min(width, int(shared.sum()) - first)), np.float32)
+        part[row[a:b], token[a:b] - first] = 1
+        both += part @ part.T
+    return both
+
+
 def similar_pairs(tokens: list[np.ndarray], side: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Indices of all pairs at or above ``similarity``.
 
@@ -100,20 +153,7 @@ def similar_pairs(tokens: list[np.ndarray], side: np.ndarray, similarity: float)
         both = len(np.intersect1d(tokens[0], tokens[1], assume_unique=True))
         hit = both >= similarity * (sizes.sum() - both) - 1e-9
         return (np.array([0]), np.array([1])) if hit else (np.empty(0, int), np.empty(0, int))
-    used, token = np.unique(np.concatenate(tokens), return_inverse=True)
-    row = np.repeat(np.arange(len(tokens)), sizes)
-    shared = np.bincount(token) > 1
-    order = np.cumsum(shared) - 1
-    token, row = order[token[shared[token]]], row[shared[token]]
-    both = np.zeros((len(tokens), len(tokens)))
-    width = max(1, 8_000_000 // len(tokens))  # columns at a time, 32 MB
-    at = np.argsort(token, kind="stable")
-    token, row = token[at], row[at]
-    for first in range(0, int(shared.sum()), width):
-        a, b = np.searchsorted(token, (first, first + width))
-        part = np.zeros((len(tokens), min(width, int(shared.sum()) - first)), np.float32)
-        part[row[a:b], token[a:b] - first] = 1
-        both += part @ part.T
+    both = common_counts(tokens)
     hit = np.triu(both >= similarity * (sizes[:, None] + sizes - both) - 1e-9, 1)
     if side[0]:
         hit &= side[:, None] != side
@@ -145,8 +185,8 @@ def linked_sets(members: DataFrame, similarity: float) -> DataFrame:
         a, b = similar_pairs([np.frombuffer(t, np.uint32) for t in group["tokens"]], side, similarity)
         if not len(a):
             return []
-        bucket, own = group["bucket"].iat[0], [set(x) for x in group["buckets"]]
-        first = np.array([min(own[i] & own[j]) == bucket for i, j in zip(a, b)])
+        bucket = group["bucket"].iat[0]
+        first = common_counts([x[x < bucket] for x in group["buckets"]])[a, b] == 0
         a1, b1 = a[first], b[first]
         n = np.bincount(a1, copies[b1], len(keys)) + np.bincount(b1, copies[a1], len(keys))
         root = np.arange(len(keys))
@@ -188,17 +228,28 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, repeats:
             tokens = [shingles(t) for t in batch["text"]]
             yield pd.DataFrame({"node": batch["node"], "doc_id": batch["doc_id"],
                                 "key": [set_key(t) for t in tokens],
-                                "paths": [list(chosen_paths(t, similarity, repeats)) for t in tokens]})
+                                "steps": [chosen_paths(t, similarity, repeats, 1)[:, 0] for t in tokens]})
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["key"]].assign(paths=[
+                list(chosen_paths(shingles(t), similarity, long_runs(repeats), first=repeats + 1)) for t in batch["text"]])
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[["key", "copies"]].assign(tokens=[shingles(t).tobytes() for t in batch["text"]])
 
     texts = docs.select(document_node().alias("node"), F.col("doc_id").cast("long"), "text")
-    rows = stored(texts.mapInPandas(prepare, "node long, doc_id long, key long, paths array<array<long>>"), "paths")
+    rows = stored(texts.mapInPandas(prepare, "node long, doc_id long, key long, steps array<long>"), "steps")
     sets = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"),
-                                          F.min("node").alias("node"), F.any_value("paths").alias("paths")), "sets")
-    found = stored(buckets(sets, most), "buckets")
+                                          F.min("node").alias("node"), F.any_value("steps").alias("steps")), "sets")
+    found, large = first_buckets(sets, most)
+    large = stored(large.join(sets, "key").select("node", "key"), "large")
+    if not large.isEmpty():
+        paths = texts.select("node", "text").join(large, "node").dropDuplicates(["node"]).mapInPandas(
+            follow, "key long, paths array<array<long>>")
+        found = found.unionByName(buckets(stored(paths, "paths"), most))
+    found = stored(found, "buckets")
     own = found.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
     wanted = own.join(sets, "key").select("node", "key", "copies")
     tokens = stored(texts.select("node", "text").join(wanted, "node")
@@ -208,7 +259,7 @@ def similarity_classes(docs: DataFrame, similarity: float = SIMILARITY, repeats:
     linked = stored(linked_sets(members, similarity), "links")
     roots = components(linked.where("a <> b").select("a", "b")).withColumnRenamed("node", "key")
     partners = linked.where("a = b").groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("partners"))
-    joined = (sets.drop("paths").join(roots, "key", "left").join(partners, "key", "left")
+    joined = (sets.drop("steps").join(roots, "key", "left").join(partners, "key", "left")
               .select("key", "first_id", F.coalesce("root", "key").alias("root"),
                       (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")))
     classes = joined.groupBy("root").agg(F.min("first_id").alias("class_id"))

@@ -56,6 +56,18 @@ def test_classes_and_links_match_brute_force(spark):
     assert j.similarity_classes(docs.limit(0)).count() == 0
 
 
+def test_large_group_of_near_copies_stays_linked(spark):
+    """For this text, the paths of 10 runs all end before the last step."""
+    draw = random.Random(561)
+    words = [str(draw.randrange(10**6)) for _ in range(120)]
+    assert (j.chosen_paths(j.shingles(" ".join(words)), repeats=10)[:, -1] == -1).all()
+    n = j.BUCKET + 100
+    texts = [" ".join([*words[:i % 120], f"edit{i}", *words[i % 120 + 1:]]) for i in range(n)]
+    rows = j.similarity_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == n and {r.class_id for r in rows} == {0}
+    assert sum(r.n_links for r in rows) >= .99 * n * (n - 1)
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(9)] + [(50, 30), (30, 50)]
     rows = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
