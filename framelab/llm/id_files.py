@@ -118,8 +118,25 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str = TOKENIZER,
      .sortWithinPartitions("doc_id", "text").mapInArrow(shards, SHARD_SCHEMA).write.parquet(path))
 
 
+def find_places(shard: dict, keys: np.ndarray) -> np.ndarray:
+    """The place of each key's document in one shard row, through its index; -1 for keys it doesn't hold."""
+    levels = [np.unpackbits(np.frombuffer(x[:-1], np.uint8))[:(len(x) - 1) * 8 - x[-1]].astype(bool)
+              for x in shard["levels"]]
+    slots = hash_slots(keys, levels)
+    prints, places = np.frombuffer(shard["prints"], "<u4"), np.frombuffer(shard["places"], "<u4")
+    found = np.flatnonzero(slots >= 0)
+    found = found[prints[slots[found]] == mixed(keys[found], -2) >> np.uint64(32)]
+    at = np.full(len(keys), -1, np.int64)
+    at[found] = places[slots[found]]
+    return at
+
+
 def read_id_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) of every document; ``start`` counts the ids before it."""
+    """(doc_id, start, n_tokens, ids_crc32) of every document; ``start`` counts the ids before it.
+
+    Documents are found by key through the index, and those it doesn't lead to (without a key, or with
+    that of an earlier one) by their place.  A key that the index doesn't hold is an error.
+    """
     files = spark.read.schema(SHARD_SCHEMA).parquet(path)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,17 +144,24 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.to_pylist():
                 bounds, width = np.frombuffer(row["bounds"], "<u8").astype(np.int64), row["width"]
                 payload = memoryview(row["payload"])
+                known = np.array([k for k in row["keys"] if k is not None], np.int64)
+                unique, first = np.unique(known, return_index=True)
+                at, found = np.arange(len(row["keys"])), find_places(row, unique)
+                if (found < 0).any():
+                    raise ValueError(f"the index of shard {row['shard']} lacks key {unique[found < 0][0]}")
+                at[first + len(at) - len(known)] = found
+                starts, ends = bounds[at], bounds[at + 1]
                 yield pa.record_batch([
                     pa.array(row["keys"], pa.int64()), pa.array([row["shard"]] * len(row["keys"]), pa.int64()),
-                    pa.array(bounds[:-1]), pa.array(np.diff(bounds)),
+                    pa.array(starts), pa.array(ends - starts),
                     pa.array([zlib.crc32(np.frombuffer(payload[a * width:b * width], f"<u{width}").astype("<u4"))
-                              for a, b in zip(bounds, bounds[1:])], pa.int64())],
+                              for a, b in zip(starts, ends)], pa.int64())],
                     names=["doc_id", "shard", "place", "n_tokens", "ids_crc32"])
 
     # One row per shard of several megabytes: the only window without a partition key.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
-    return (files.select("shard", "keys", "width", "bounds", "payload")
+    return (files.select("shard", "keys", "width", "bounds", "levels", "prints", "places", "payload")
             .mapInArrow(documents, "doc_id long, shard long, place long, n_tokens long, ids_crc32 long")
             .join(starts, "shard")
             .select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32"))
@@ -145,15 +169,9 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
 
 def find_ids(shard: dict, keys: np.ndarray) -> list[np.ndarray | None]:
     """The ids of each key in one shard row, through its index; None for keys it doesn't hold."""
-    levels = [np.unpackbits(np.frombuffer(x[:-1], np.uint8))[:(len(x) - 1) * 8 - x[-1]].astype(bool)
-              for x in shard["levels"]]
-    slots = hash_slots(keys, levels)
-    prints, places = np.frombuffer(shard["prints"], "<u4"), np.frombuffer(shard["places"], "<u4")
     bounds = np.frombuffer(shard["bounds"], "<u8").astype(np.int64)
     ids = np.frombuffer(shard["payload"], f"<u{shard['width']}")
-    wanted = mixed(keys, -2) >> np.uint64(32)
-    return [ids[bounds[places[s]]:bounds[places[s] + 1]] if s >= 0 and prints[s] == w else None
-            for s, w in zip(slots, wanted)]
+    return [ids[bounds[at]:bounds[at + 1]] if at >= 0 else None for at in find_places(shard, keys)]
 
 
 def fetch(spark: SparkSession, path: str, requests: DataFrame) -> DataFrame:

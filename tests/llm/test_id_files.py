@@ -2,6 +2,8 @@ import os
 import zlib
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from framelab.llm import id_files
@@ -33,6 +35,16 @@ def test_files_hold_every_document_in_order_and_by_key(spark):
     assert {r.doc_id: r.ids for r in id_files.fetch(spark, path, asked).collect()} == {k: ids[k] for k in list(texts)[::3]}
 
 
+def test_reading_notices_a_broken_index(spark):
+    path, broken = new_folder(spark, "ids"), new_folder(spark, "ids")
+    id_files.write_id_files(spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string"), path)
+    # The index is damaged on purpose for this test.
+    spark.read.parquet(path).withColumn("prints", F.expr("cast(repeat('x', length(prints)) AS binary)")).write.parquet(broken)
+    assert id_files.read_id_files(spark, path).count() == 50
+    with pytest.raises(Exception, match="lacks key"):
+        id_files.read_id_files(spark, broken).collect()
+
+
 def test_empty_table(spark):
     path = new_folder(spark, "ids")
     id_files.write_id_files(spark.createDataFrame([], "doc_id long, text string"), path)
