@@ -32,6 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def byte_codes(data: bytes) -> np.ndarray:
+    """A random odd number for each byte, the input of ``windows`` over bytes."""
+    return _CODES[np.frombuffer(data, np.uint8)]
+
+
 class Words:
     """The words of UTF-8 data between ASCII white space: ``starts``, ``ends`` and span hashes."""
 
