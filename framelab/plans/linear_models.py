@@ -1,8 +1,9 @@
 """Jobs that fit lasso and ridge logistic regressions on the labelled frames.
 
-Single fits use MLlib's ``LogisticRegression``; cross-validated penalty paths and the
-sweep of presets use the batched path solver, which fits every fold and penalty in
-the same distributed passes.  Folds are seeded and exact (sizes differ by at most 1).
+Single fits, cross-validated penalty paths and the sweep of presets use the path solver, which fits
+every fold and penalty in the same distributed passes and proves how near each fit is to its optimum.
+Folds are seeded and exact (sizes differ by at most 1).  Frames without a capture time take part in
+the fits on pixels alone.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from framelab.operators import frames as fr
 from framelab.operators import stats
 from framelab.operators.passes import RowBlocks, batch_matrix, batch_vector, block_partitions, sum_over_rows
 from framelab.operators.sampling import FOLD_COUNT, FOLD_SEED, HOLDOUT_FRACTION, HOLDOUT_SEED, assign_folds, holdout_split
-from framelab.plans.networks import FEATURE_WIDTH, data_key
+from framelab.plans.networks import FEATURE_WIDTH
 from framelab.sources import sinks
 from framelab.sources.tables import Tables
 
@@ -52,20 +53,33 @@ def _coef_rows(spark: SparkSession, coef: np.ndarray, nonzero_only: bool) -> Dat
     return spark.createDataFrame(rows, "pos int, coef double")
 
 
+def fit_weights(data: DataFrame, penalty: str, lam: float) -> np.ndarray:
+    """Weights of one lasso or ridge fit without intercept on all rows of (label, features)."""
+    labelled = data.select("features", F.col("label").cast("double").alias("label"), F.lit(1).alias("fold")).persist()
+    try:
+        size = labelled.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
+        if not size[0]:
+            raise ValueError("no labelled frames to fit")
+        problem = logistic_path.PathProblem("features", size[1], np.zeros(1, int), np.array([lam]),
+                                            np.array([linear.ALPHA[penalty]]))
+        parts = block_partitions(size[0], size[1], data.sparkSession.sparkContext.defaultParallelism)
+        return logistic_path.fit_paths(labelled.repartition(parts), [problem], 1).weights[0][:, 0]
+    finally:
+        labelled.unpersist()
+
+
 def fit_lasso(spark: SparkSession, tables_dir: str, lam: float = DEFAULT_LAMBDA, feature_set: str = "pixels",
               scaled: bool = False) -> DataFrame:
     """Non-zero weights (pos, coef) of an L1-penalized logistic regression without intercept."""
     data, _ = linear_inputs(spark, tables_dir, feature_set, scaled)
-    model = linear.fit_penalized(data, "lasso", lam)
-    return _coef_rows(spark, model.coefficients.toArray(), nonzero_only=True)
+    return _coef_rows(spark, fit_weights(data, "lasso", lam), nonzero_only=True)
 
 
 def fit_ridge(spark: SparkSession, tables_dir: str, lam: float = DEFAULT_LAMBDA, feature_set: str = "pixels",
               scaled: bool = False) -> DataFrame:
     """All weights (pos, coef) of an L2-penalized logistic regression without intercept."""
     data, _ = linear_inputs(spark, tables_dir, feature_set, scaled)
-    model = linear.fit_penalized(data, "ridge", lam)
-    return _coef_rows(spark, model.coefficients.toArray(), nonzero_only=False)
+    return _coef_rows(spark, fit_weights(data, "ridge", lam), nonzero_only=False)
 
 
 def fit_logistic(spark: SparkSession, tables_dir: str, max_iter: int = 100) -> DataFrame:
@@ -117,25 +131,30 @@ def _input_name(feature_set: str, scaled: bool) -> str:
     return f"{'z' if scaled else 'raw'}_{feature_set}"
 
 
-def _lambda_max(data: DataFrame, cols: list[tuple[str, int]]) -> dict[str, float]:
-    """max_j |sum_i x_ij (y_i - 1/2)| / (n s_j) per input column, from one pass."""
+def _fold_col(feature_set: str) -> str:
+    """Sets with time features leave out frames without a capture time, so they have folds of their own."""
+    return "fold_timed" if fr.FEATURE_SETS[feature_set] else "fold_all"
+
+
+def _lambda_max(data: RowBlocks, cols: list[tuple[str, str, int]]) -> dict[str, tuple[float, int]]:
+    """Per input column, max_j |sum_i x_ij (y_i - 1/2)| / (n s_j) and its number of rows n, from one pass."""
     def fn(_w, batch):
-        y = batch_vector(batch, "label")
-        out = [np.array([float(batch.num_rows)])]
-        for col, width in cols:
-            x = batch_matrix(batch, col, width)
-            out += [x.T @ (y - 0.5), x.sum(0), (x * x).sum(0)]
+        y, out = batch_vector(batch, "label"), []
+        for col, fold_col, width in cols:
+            kept = batch_vector(batch, fold_col) > 0
+            x = batch_matrix(batch, col, width)[kept]
+            out += [np.array([float(len(x))]), x.T @ (y[kept] - 0.5), x.sum(0), (x * x).sum(0)]
         return np.concatenate(out)
 
-    size = 1 + sum(3 * w for _, w in cols)
-    sums = sum_over_rows(data, [c for c, _ in cols] + ["label"], np.zeros(1), fn, size)
-    n, pos, result = sums[0], 1, {}
-    for col, width in cols:
-        g, sx, sxx = sums[pos:pos + width], sums[pos + width:pos + 2 * width], sums[pos + 2 * width:pos + 3 * width]
-        pos += 3 * width
+    columns = sorted({c for c, _, _ in cols} | {f for _, f, _ in cols}) + ["label"]
+    sums = sum_over_rows(data, columns, np.zeros(1), fn, sum(1 + 3 * w for _, _, w in cols))
+    pos, result = 0, {}
+    for col, _, width in cols:
+        n, (g, sx, sxx) = max(sums[pos], 1.0), sums[pos + 1:pos + 1 + 3 * width].reshape(3, width)
         sd = np.sqrt(np.maximum(sxx / n - (sx / n) ** 2, 0.0))
-        ok = sd > 0
-        result[col] = float(np.max(np.abs(g[ok]) / (n * sd[ok]))) if ok.any() else 1.0
+        ok = sd > 1e-7 * np.maximum(np.abs(sx / n), 1e-5)
+        result[col] = float(np.max(np.abs(g[ok]) / (n * sd[ok]))) if ok.any() else 1.0, int(sums[pos])
+        pos += 1 + 3 * width
     return result
 
 
@@ -152,48 +171,52 @@ class SweepResult:
 
 def run_presets(spark: SparkSession, tables_dir: str, presets: tuple[LinearPreset, ...],
                 k: int = FOLD_COUNT, fold_seed: int = FOLD_SEED, steps: int = PATH_STEPS,
-                max_passes: int = 500, usable: DataFrame | None = None,
-                stats_rows: DataFrame | None = None) -> SweepResult:
+                usable: DataFrame | None = None, stats_rows: DataFrame | None = None) -> SweepResult:
     """Fit every preset - fixed penalties on all rows, paths on k folds plus all rows - in shared passes."""
-    base = usable if usable is not None else _usable(spark, tables_dir)
+    base = (usable if usable is not None else _usable(spark, tables_dir, needs_time=False)).persist()
     inputs = {_input_name(p.feature_set, p.scaled): (p.feature_set, p.scaled) for p in presets}
-    folds = assign_folds(base.select("frame_id"), k, fold_seed)
-    rows = base.join(folds, "frame_id")
-    stat_tables = {}
     stat_source = stats_rows if stats_rows is not None else base
+    timed = F.col("captured_at").isNotNull()
+    rows = base
+    for name in sorted({_fold_col(fs) for fs, _ in inputs.values()}):
+        taking_part = base.where(timed) if name == "fold_timed" else base
+        folds = assign_folds(taking_part.select("frame_id"), k, fold_seed).withColumnRenamed("fold", name)
+        rows = rows.join(folds, "frame_id", "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    stat_tables = {}
     for name, (fs, scaled) in inputs.items():
+        width = FEATURE_WIDTH[fs]
         rows = rows.withColumn(name, fr.feature_array(fs))
         if scaled:
-            src = stat_source.select("frame_id", fr.feature_array(fs).alias("pixels"))
-            st = _frozen(spark, stats.feature_stats(src))
-            stat_tables[name] = st
-            rows = stats.standardize(rows, st, name, name, width=FEATURE_WIDTH[fs])
-    n = rows.count()
-    parts = block_partitions(n, sum(FEATURE_WIDTH[fs] for fs, _ in inputs.values()), spark.sparkContext.defaultParallelism)
-    data = RowBlocks(rows.select(F.col("label").cast("double").alias("label"), "fold", *inputs)
-                     .repartition(parts), ["label", "fold", *inputs])
+            source = stat_source.where(timed) if fr.FEATURE_SETS[fs] else stat_source
+            stat_tables[name] = _frozen(spark, stats.feature_stats(source.select("frame_id", fr.feature_array(fs).alias("pixels"))))
+            rows = stats.standardize(rows, stat_tables[name], name, name, width=width)
+        if fr.FEATURE_SETS[fs]:
+            rows = rows.withColumn(name, F.when(timed, F.col(name)).otherwise(F.array_repeat(F.lit(0.0), width)))
+    folds = sorted({_fold_col(fs) for fs, _ in inputs.values()})
+    parts = block_partitions(base.count(), sum(FEATURE_WIDTH[fs] for fs, _ in inputs.values()), spark.sparkContext.defaultParallelism)
+    data = RowBlocks(rows.select(F.col("label").cast("double").alias("label"), *folds, *inputs)
+                     .repartition(parts), ["label", *folds, *inputs])
     try:
-        lmax = _lambda_max(data, [(c, FEATURE_WIDTH[fs]) for c, (fs, _) in inputs.items()])
+        sizes = _lambda_max(data, [(c, _fold_col(fs), FEATURE_WIDTH[fs]) for c, (fs, _) in inputs.items()])
         problems, lambdas = [], {}
         for p in presets:
             col = _input_name(p.feature_set, p.scaled)
-            alpha = linear.ALPHA[p.penalty]
+            alpha, (lmax, n) = linear.ALPHA[p.penalty], sizes[col]
             if p.mode == "fixed":
                 lams, fold_ids = [p.lam], [0]
             else:
-                if p.mode == "grid":
-                    lams = linear.fixed_grid()
-                else:
-                    lams = linear.auto_path(lmax[col] / max(alpha, 0.001), n, FEATURE_WIDTH[p.feature_set], steps)
+                lams = (linear.fixed_grid() if p.mode == "grid" else
+                        linear.auto_path(lmax / max(alpha, 0.001), n, FEATURE_WIDTH[p.feature_set], steps))
                 fold_ids = list(range(0, k + 1))
             lambdas[p.name] = lams
-            grid_f = np.repeat(np.array(fold_ids), len(lams))
             grid_l = np.tile(np.array(lams), len(fold_ids))
-            problems.append(logistic_path.PathProblem(col, FEATURE_WIDTH[p.feature_set], grid_f, grid_l,
-                                                      np.full(len(grid_l), alpha)))
-        res = logistic_path.fit_paths(data, problems, k, max_passes=max_passes, tol=1e-7)
+            problems.append(logistic_path.PathProblem(
+                col, FEATURE_WIDTH[p.feature_set], np.repeat(np.array(fold_ids), len(lams)), grid_l,
+                np.full(len(grid_l), alpha), _fold_col(p.feature_set)))
+        res = logistic_path.fit_paths(data, problems, k)
     finally:
         data.release()
+        base.unpersist()
     dev_rows, weights, train_rows = [], {}, {}
     for p, pr, w, dev, held in zip(presets, problems, res.weights, res.deviance, res.held_rows):
         weights[p.name] = w
@@ -203,36 +226,10 @@ def run_presets(spark: SparkSession, tables_dir: str, presets: tuple[LinearPrese
             if fold > 0:
                 dev_rows.append((p.name, step, float(lams[step - 1]), fold, int(held[m]),
                                  None if math.isnan(dev[m]) else float(dev[m])))
-        train_rows[p.name] = float(n)
+        train_rows[p.name] = float(sizes[_input_name(p.feature_set, p.scaled)][1])
     return SweepResult(list(presets), lambdas, weights, dev_rows, train_rows, inputs, stat_tables)
 
 
-_RUNS: dict = {}
-
-
-def _restrict(result: SweepResult, names: set[str]) -> SweepResult:
-    presets = [p for p in result.presets if p.name in names]
-    inputs = {_input_name(p.feature_set, p.scaled): (p.feature_set, p.scaled) for p in presets}
-    return SweepResult(presets, {n: result.lambdas[n] for n in names}, {n: result.weights[n] for n in names},
-                       [r for r in result.deviance_rows if r[0] in names],
-                       {n: result.train_rows[n] for n in names}, inputs,
-                       {k: v for k, v in result.stats.items() if k in inputs})
-
-
-def preset_run(spark: SparkSession, tables_dir: str, presets: tuple[LinearPreset, ...], k: int = FOLD_COUNT,
-               steps: int = PATH_STEPS) -> SweepResult:
-    """``run_presets`` reused within a session: a run that already covers the presets is not repeated."""
-    base = (data_key(spark, tables_dir), k, steps, spark.sparkContext.applicationId)
-    for (key_base, covered), result in _RUNS.items():
-        if key_base == base and {p.name for p in presets} <= covered:
-            wanted = {p.name for p in presets}
-            if all(p in result.presets for p in presets):
-                return _restrict(result, wanted)
-    result = run_presets(spark, tables_dir, presets, k=k, steps=steps)
-    _RUNS[(base, frozenset(p.name for p in presets))] = result
-    return result
-
-
 def deviance_frame(spark: SparkSession, result: SweepResult) -> DataFrame:
     """(model, step, lambda, fold, n_rows, deviance) of every cross-validated preset."""
     return spark.createDataFrame(result.deviance_rows, "model string, step int, lambda double, fold int, "
@@ -288,7 +285,7 @@ def preset_probabilities(spark: SparkSession, frames: DataFrame, result: SweepRe
 
 
 def _cv_job(spark, tables_dir, preset: LinearPreset, k: int, steps: int) -> tuple[SweepResult, DataFrame]:
-    result = preset_run(spark, tables_dir, (preset,), k=k, steps=steps)
+    result = run_presets(spark, tables_dir, (preset,), k=k, steps=steps)
     return result, path_table(spark, result)
 
 
@@ -310,7 +307,7 @@ def predict_at_lambda(spark: SparkSession, tables_dir: str, rule: str = "1se", p
                       feature_set: str = "pixels", scaled: bool = False, k: int = FOLD_COUNT) -> DataFrame:
     """(frame_id, lambda, prob) for every frame to score from the all-rows fit at the chosen penalty."""
     preset = LinearPreset("linear_10", penalty, feature_set, scaled, "path", export_rule="min")
-    result = preset_run(spark, tables_dir, (preset,), k=k)
+    result = run_presets(spark, tables_dir, (preset,), k=k)
     step = chosen_steps(spark, result)[preset.name][rule]
     probs = preset_probabilities(spark, _score_rows(spark, tables_dir, result), result, preset, step)
     return probs.select("frame_id", F.lit(result.lambdas[preset.name][step - 1]).alias("lambda"), "prob")
@@ -354,8 +351,8 @@ def linear_sweep(spark: SparkSession, tables_dir: str, k: int = FOLD_COUNT, step
     With ``out_dir`` each preset's probabilities for the frames to score are written
     as an ``id,estado`` CSV folder, at the penalty its export rule picks.
     """
-    usable = _usable(spark, tables_dir)
-    result = preset_run(spark, tables_dir, LINEAR_PRESETS, k=k, steps=steps)
+    usable = _usable(spark, tables_dir, needs_time=False)
+    result = run_presets(spark, tables_dir, LINEAR_PRESETS, k=k, steps=steps)
     chosen = chosen_steps(spark, result)
     losses = _train_losses(spark, result, usable, chosen)
     cv = crossval.cv_deviance(crossval.cv_curve(deviance_frame(spark, result)), "1se").select(

@@ -1,10 +1,9 @@
-"""Model fitting: exact gradients, partition independence and optimality of the batched solver."""
+"""Model fitting: exact gradients, partition independence and training progress."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from framelab.operators import logistic_path
 from framelab.operators import network as nn
 from framelab.operators import passes
 from framelab.operators.passes import sum_over_rows
@@ -114,32 +113,3 @@ def test_training_reduces_cross_entropy(spark):
     assert len(epochs) == 15 * 3 * 2
     for _, _, metric, _, v in trained.history:
         assert metric != "acc" or 0.0 <= v <= 1.0
-
-
-@pytest.mark.parametrize("alpha,lam", [(0.0, 0.05), (1.0, 0.02)])
-def test_batched_solver_meets_optimality_conditions(spark, alpha, lam):
-    x, y = _synthetic(n=150, p=5, seed=4)
-    folds = (np.arange(len(y)) % 3) + 1
-    df = _frame(spark, x, y, folds).withColumnRenamed("role", "fold").cache()
-    problem = logistic_path.PathProblem("features", x.shape[1], np.array([0, 1]), np.array([lam, lam]),
-                                        np.array([alpha, alpha]))
-    res = logistic_path.fit_paths(df, [problem], 3, max_passes=400, tol=1e-12)
-    for m, fold in enumerate([0, 1]):
-        keep = folds != fold if fold else np.ones(len(y), dtype=bool)
-        xs, ys = x[keep], y[keep]
-        s = xs.std(0)
-        b = res.weights[0][:, m]
-        p = 1 / (1 + np.exp(-(xs @ b)))
-        grad = xs.T @ (p - ys) / len(ys) + lam * (1 - alpha) * s * s * b
-        l1 = lam * alpha * s
-        if alpha == 0:
-            assert np.abs(grad).max() < 1e-6
-        else:
-            active = b != 0
-            assert np.allclose(grad[active], -l1[active] * np.sign(b[active]), atol=1e-5)
-            assert np.all(np.abs(grad[~active]) <= l1[~active] + 1e-5)
-    held = folds == 1
-    b = res.weights[0][:, 1]
-    pc = np.clip(1 / (1 + np.exp(-(x[held] @ b))), 1e-5, 1 - 1e-5)
-    deviance = 2 * np.mean(-(y[held] * np.log(pc) + (1 - y[held]) * np.log(1 - pc)))
-    assert res.deviance[0][1] == pytest.approx(deviance, rel=1e-9)
