@@ -30,7 +30,7 @@ from framelab.llm.texts import packed, read_documents
 
 LENGTH = 200
 #: Bytes of text that travel as one row.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: Names compared in one group, at most about so many bytes of them.
 RANGE_BYTES = 32 << 20
 #: Bits of the filter that spares texts without repeats a shuffle; its size never depends on the data.
