@@ -103,6 +103,7 @@ class RowBlocks:
 
     def __init__(self, data: DataFrame, columns: Sequence[str]):
         self.columns = list(columns)
+        self.session = data.sparkSession
         encoded = data.select(*self.columns).mapInArrow(_encode_blocks, "block binary")
         self.rdd = encoded.rdd.map(lambda row: row[0]).persist(StorageLevel.MEMORY_AND_DISK)
         self.partitions = self.rdd.getNumPartitions()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="framelab-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path below the session's checkpoint folder, which all executors share."""
+    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
