@@ -52,12 +52,15 @@ def weight_vectors(coefficients: DataFrame, p: int = 1200, models: list[str] | N
 
 
 def linear_scores(frames: DataFrame, coefficients: DataFrame, model: str, p: int = 1200,
-                  array_col: str = "pixels") -> DataFrame:
-    """(frame_id, score) = intercept + weights . pixels; null for null, short or holed pixels where weighted."""
+                  array_col: str = "pixels", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(frame_id, score) = intercept + weights . pixels; null for null, short or holed pixels where weighted.
+
+    Columns named in ``keep`` stay beside them.
+    """
     name = normalize_model_name(model)
     weights = F.broadcast(weight_vectors(coefficients, p, [name]))
     joined = frames.withColumn("model", F.lit(name)).join(weights, "model", "left")
-    return joined.select("frame_id", weighted_sum(array_col, F.coalesce(F.col("weights"), F.array_repeat(F.lit(0.0), p)),
+    return joined.select("frame_id", *keep, weighted_sum(array_col, F.coalesce(F.col("weights"), F.array_repeat(F.lit(0.0), p)),
                                                   F.coalesce(F.col("intercept"), F.lit(0.0)), length=p).alias("score"))
 
 

@@ -119,7 +119,8 @@ FROM s JOIN c ON c.model = s.model AND c."lambda" = s.lambda_1se
 
 def linear_leaderboard(spark: SparkSession, tables_dir: str, path: str | None = None,
                        overwrite: bool = False) -> DataFrame:
-    """Training log loss and CV deviance (at lambda_1se) of every linear model, ranked by name."""
+    """Training log loss and CV deviance (at lambda_1se) of every linear model, ranked by name
+    and written as CSV."""
     t = Tables(spark, tables_dir)
     scored = evaluation.scored_labels(t.model_scores, t.frames, "train", prefix="linear_")
     train = evaluation.log_loss_by_model(scored).select("model", F.col("log_loss").alias("train_log_loss"))
@@ -131,9 +132,7 @@ def linear_leaderboard(spark: SparkSession, tables_dir: str, path: str | None =
     board = names.join(train, "model", "left").join(cv, "model", "left")
     board = board.select(F.row_number().over(Window.orderBy("model")).cast("int").alias("rank"),
                          "model", "train_log_loss", "cv_deviance")
-    if path is not None:
-        sinks.write_metrics(board, path, overwrite=overwrite)
-    return board
+    return sinks.written_metrics(board, path, overwrite)
 
 
 LINEAR_LEADERBOARD_SQL = f"""

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from framelab.functions.arrays import weighted_sum
 from framelab.operators import crossval, linear, logistic_path
 from framelab.operators import frames as fr
 from framelab.operators import stats
@@ -320,7 +321,6 @@ def _train_losses(spark, result: SweepResult, usable: DataFrame, steps: dict) ->
     features doubles), each row gets one probability column per preset, one aggregation
     takes all the means, and ``stack`` turns them into one row per preset.
     """
-    from framelab.functions.arrays import weighted_sum
     from framelab.functions.math import log_loss_term, sigmoid
     rows = usable
     for name, (fs, scaled) in result.inputs.items():
@@ -401,3 +401,38 @@ def linear_model_study(spark: SparkSession, tables_dir: str, out_dir: str | None
     if out_dir is not None:
         sinks.write_metrics(board, f"{out_dir}/leaderboard", overwrite=overwrite)
     return board
+
+
+def unseen_camera_study(spark: SparkSession, tables_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """How well a ridge fit works on a camera it never saw: one fit per camera on all other cameras' frames.
+
+    All fits share each pass over the rows.  ``log_loss`` and ``accuracy`` are those of the camera's own frames;
+    both are null if there is no other camera.
+    """
+    rows = fr.training_frames(Tables(spark, tables_dir).frames, needs_time=False).select("camera_id", "label", "pixels").persist()
+    try:
+        cameras = [r[0] for r in rows.select("camera_id").distinct().orderBy("camera_id").collect()]
+        numbers = spark.createDataFrame([(c, i) for i, c in enumerate(cameras, 1)], "camera_id long, fold int")
+        weights = []
+        if len(cameras) > 1:
+            folds = np.arange(1, len(cameras) + 1)
+            problem = logistic_path.PathProblem("pixels", FEATURE_WIDTH["pixels"], folds, np.full(len(folds), lam), np.zeros(len(folds)))
+            data = rows.join(numbers, "camera_id").select("pixels", F.col("label").cast("double").alias("label"), "fold")
+            parts = block_partitions(rows.count(), FEATURE_WIDTH["pixels"], spark.sparkContext.defaultParallelism)
+            fitted = logistic_path.fit_paths(data.repartition(parts), [problem], len(cameras)).weights[0]
+            weights = [(c, fitted[:, i].tolist()) for i, c in enumerate(cameras)]
+        fits = spark.createDataFrame(weights, "camera_id long, weights array<double>")
+        score = weighted_sum("pixels", "weights")
+        wrong_way = F.when(F.col("label") == 1, -F.col("score")).otherwise(F.col("score"))
+        # ln(1 + e^x), for large x too.
+        loss = F.greatest(wrong_way, F.lit(0.0)) + F.log1p(F.exp(-F.abs("score")))
+        return stored_rows(rows.join(fits, "camera_id", "left").withColumn("score", score).groupBy("camera_id").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 0).alias("n_open"), F.avg(loss).alias("log_loss"),
+            F.avg(((F.col("score") > 0).cast("int") == F.col("label")).cast("double")).alias("accuracy")))
+    finally:
+        rows.unpersist()
+
+
+def stored_rows(summary: DataFrame) -> DataFrame:
+    """A small result (a row per camera or model) computed now, while its inputs are still cached."""
+    return summary.sparkSession.createDataFrame(summary.collect(), summary.schema)

@@ -2,8 +2,8 @@
 
 Data preparation is shared: cleaned training-ready frames, a seeded exact 70/30
 holdout, feature arrays for a named feature set, and z-scores from training rows
-only.  Training runs are kept per session (keyed by the data folder and settings), so
-the jobs that fit, report history, evaluate and score the same network train it once.
+only.  A fitted network can be saved with its input statistics and used by later sessions
+(see ``saved_network``).
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from framelab.operators import frames as fr
 from framelab.operators import network as nn
-from framelab.operators import stats
+from framelab.operators import saved_network, stats
 from framelab.operators.passes import RowBlocks, block_partitions
 from framelab.operators.sampling import HOLDOUT_FRACTION, HOLDOUT_SEED, holdout_split
+from framelab.session import new_folder
 from framelab.sources.tables import Tables
 
 FEATURE_WIDTH = {"pixels": 1200, "pixels_hm": 1202, "pixels_time": 1203, "pixels_daylight": 1201}
@@ -86,28 +87,14 @@ def score_inputs(spark: SparkSession, tables_dir: str, prepared: NetworkData) ->
     return sf.select("frame_id", *[s.name for s in prepared.inputs])
 
 
-_RUNS: dict = {}
-
-
-def data_key(spark: SparkSession, tables_dir: str) -> tuple:
-    """Identifies the files of the ``frames`` table, so that a changed table is never mistaken for the old one."""
-    files = Tables(spark, tables_dir).frames.select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return tables_dir, *files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
-
-
 def train(spark: SparkSession, tables_dir: str, specs: tuple[nn.NetworkSpec, ...], epochs: int,
           inputs: tuple[InputSpec, ...] = DEFAULT_INPUTS) -> tuple[NetworkData, nn.TrainedNetworks]:
-    """Train (or reuse this session's run of) the given networks together."""
-    key = (data_key(spark, tables_dir), specs, epochs, inputs, spark.sparkContext.applicationId)
-    if key not in _RUNS:
-        prepared = prepare(spark, tables_dir, inputs)
-        try:
-            trained = nn.train_networks(prepared.data, list(specs), prepared.widths, epochs)
-        finally:
-            prepared.data.release()
-        _RUNS[key] = (prepared, trained)
-    return _RUNS[key]
+    """Train the given networks together; the row blocks are released afterwards."""
+    prepared = prepare(spark, tables_dir, inputs)
+    try:
+        return prepared, nn.train_networks(prepared.data, list(specs), prepared.widths, epochs)
+    finally:
+        prepared.data.release()
 
 
 DEFAULT_NETWORK = nn.NetworkSpec(hidden=(100, 100), l2=1e-4, lr=0.1, init_range=0.5, seed=1)
@@ -116,16 +103,15 @@ DEFAULT_EPOCHS = 500
 
 def fit_network(spark: SparkSession, tables_dir: str, spec: nn.NetworkSpec = DEFAULT_NETWORK,
                 epochs: int = DEFAULT_EPOCHS, model_dir: str | None = None) -> DataFrame:
-    """Final weights (layer, i, j, weight) of a network trained on the 70% holdout.
+    """Final weights (layer, i, j, weight) of a network trained on the 70% holdout, as saved for scoring.
 
-    With ``model_dir`` the weights and the per-epoch history are also saved as Parquet.
+    Weights, input statistics and the per-epoch history are written below ``model_dir``, by default a fresh folder.
     """
-    _, trained = train(spark, tables_dir, (spec,), epochs)
-    weights = nn.weights_table(spark, trained, 0)
-    if model_dir is not None:
-        weights.write.mode("errorifexists").parquet(f"{model_dir}/weights")
-        nn.history_table(spark, trained).write.mode("errorifexists").parquet(f"{model_dir}/history")
-    return weights
+    prepared, trained = train(spark, tables_dir, (spec,), epochs)
+    path = model_dir or new_folder(spark, "network")
+    saved_network.save_network(nn.weights_table(spark, trained, 0), prepared.stats[spec.input_col], path)
+    nn.history_table(spark, trained).write.parquet(f"{path}/history")
+    return spark.read.parquet(f"{path}/weights")
 
 
 def training_history(spark: SparkSession, tables_dir: str, spec: nn.NetworkSpec = DEFAULT_NETWORK,

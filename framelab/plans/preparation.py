@@ -19,6 +19,7 @@ from framelab.functions.time import hour_of, minute_of, seconds_of_day, seconds_
 from framelab.operators import frames as fr
 from framelab.operators import sampling
 from framelab.operators.numbering import number_rows
+from framelab.session import new_folder
 from framelab.sources.tables import Tables
 
 # Current version of every labelled frame, as DuckDB SQL shared by the statements below.
@@ -34,9 +35,18 @@ CLARO_SQL = """CAST(CASE WHEN captured_at IS NULL THEN NULL
 HORA_NUM_SQL = "CAST(floor(epoch_us(captured_at) / 1000000.0) AS BIGINT)"
 
 
-def clean_labelled_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version of every labelled frame with its label and a training-validity flag."""
-    return fr.clean_labelled_frames(Tables(spark, tables_dir).frames)
+def clean_labelled_frames(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          overwrite: bool = False) -> DataFrame:
+    """Current version of every labelled frame with its label and a training-validity flag.
+
+    The frames fit for training and the rejected ones, with the reason, are written as two tables
+    below ``out_dir`` (a fresh folder by default); the result is read from both.
+    """
+    folder = out_dir or new_folder(spark, "frames")
+    paths = fr.write_clean_frames(Tables(spark, tables_dir).frames, folder, mode="overwrite" if overwrite else "errorifexists")
+    good, bad = (spark.read.parquet(path) for path in paths)
+    columns = ["frame_id", "camera_id", "captured_at", "ingested_at", "estado", "label", "valid", "pixels"]
+    return good.select(columns).unionByName(bad.withColumn("valid", F.lit(False)).select(columns))
 
 
 CLEAN_LABELLED_FRAMES_SQL = f"""

@@ -147,9 +147,11 @@ FROM ({_BOARD_SQL.format(where='')})
 """
 
 
-def network_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Leaderboard of the saved network models ('net_' names)."""
-    return evaluation.leaderboard(_scored(spark, tables_dir, "validation", prefix="net_"))
+def network_leaderboard(spark: SparkSession, tables_dir: str, path: str | None = None,
+                        overwrite: bool = False) -> DataFrame:
+    """Leaderboard of the saved network models ('net_' names), written as CSV with its rank column."""
+    board = evaluation.leaderboard(_scored(spark, tables_dir, "validation", prefix="net_"))
+    return sinks.written_metrics(board, path, overwrite)
 
 
 NETWORK_LEADERBOARD_SQL = f"""
@@ -158,11 +160,6 @@ FROM ({_BOARD_SQL.format(where="WHERE starts_with(model, 'net_')")})
 """
 
 
-def write_network_leaderboard(spark: SparkSession, tables_dir: str, path: str, overwrite: bool = False) -> str:
-    """Write the network leaderboard as CSV with its rank column."""
-    return sinks.write_metrics(network_leaderboard(spark, tables_dir), path, overwrite=overwrite)
-
-
 BIND_MODELS = ("linear_2", "linear_6", "linear_10", "linear_14")
 
 
@@ -192,11 +189,8 @@ def model_predictions(spark: SparkSession, tables_dir: str, model: str = "net_1"
 
 def write_predictions(spark: SparkSession, tables_dir: str, model: str = "net_1", split: str = "test",
                       path: str | None = None, overwrite: bool = False) -> DataFrame:
-    """One model's saved probabilities for a split as (id, estado); written as CSV when a path is given."""
-    preds = model_predictions(spark, tables_dir, model, split)
-    if path is not None:
-        sinks.write_predictions(preds, path, overwrite=overwrite)
-    return preds
+    """One model's saved probabilities for a split as an ``id,estado`` CSV, read back from its files."""
+    return sinks.written_predictions(model_predictions(spark, tables_dir, model, split), path, overwrite)
 
 
 WRITE_PREDICTIONS_SQL = f"""
@@ -215,14 +209,12 @@ SUBMISSION_TEMPLATE_SQL = "SELECT frame_id AS id, 0.5 AS estado FROM score_frame
 
 def score_submission(spark: SparkSession, tables_dir: str, model: str = "linear_10",
                      path: str | None = None, overwrite: bool = False) -> DataFrame:
-    """Submission from one saved model: its latest test probability per frame, 0.5 where it has none."""
+    """Submission file from one saved model: its latest test probability per frame, 0.5 where it has none."""
     t = Tables(spark, tables_dir)
     latest = evaluation.latest_scores(t.model_scores, "test", [model]).select("frame_id", "prob")
     sub = (t.score_frames.select("frame_id").join(latest, "frame_id", "left")
            .select(F.col("frame_id").alias("id"), F.coalesce(F.col("prob"), F.lit(0.5)).alias("estado")))
-    if path is not None:
-        sinks.write_predictions(sub, path, overwrite=overwrite)
-    return sub
+    return sinks.written_predictions(sub, path, overwrite)
 
 
 SCORE_SUBMISSION_SQL = f"""
@@ -250,11 +242,8 @@ def union_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_metrics(spark: SparkSession, tables_dir: str, path: str | None = None,
                   overwrite: bool = False) -> DataFrame:
-    """The overall validation leaderboard; written as CSV with a leading rank column when a path is given."""
-    board = evaluation.leaderboard(_scored(spark, tables_dir, "validation"))
-    if path is not None:
-        sinks.write_metrics(board, path, overwrite=overwrite)
-    return board
+    """The overall validation leaderboard as a CSV file with a leading rank column, read back from its files."""
+    return sinks.written_metrics(evaluation.leaderboard(_scored(spark, tables_dir, "validation")), path, overwrite)
 
 
 

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from framelab.session import new_folder
 from framelab.sources import csv_uploads
 from framelab.sources.tables import Tables
 
 
 def ingest_csv_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        overwrite: bool = False) -> DataFrame:
-    """Typed frames from the upload lines; with ``out_dir`` also writes them and the quarantine."""
-    lines = Tables(spark, tables_dir).csv_lines
-    if out_dir is not None:
-        csv_uploads.write_ingested(lines, out_dir, "overwrite" if overwrite else "errorifexists")
-    good, _ = csv_uploads.ingest_csv_uploads(lines)
-    return good
+    """Typed frames from the upload lines, written beside the quarantine of rejected lines and read back.
+
+    Both tables go below ``out_dir``, by default a fresh folder.
+    """
+    frames, _ = csv_uploads.write_ingested(Tables(spark, tables_dir).csv_lines, out_dir or new_folder(spark, "uploads"),
+                                           "overwrite" if overwrite else "errorifexists")
+    return spark.read.parquet(frames)
 
 
 def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

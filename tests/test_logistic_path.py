@@ -91,3 +91,17 @@ def test_single_fits_reach_the_optimum(spark, sf001, raw_pixels, job, alpha):
         b[r["pos"] - 1] = r["coef"]
     value = objective(x, y, b, 0.1, alpha)
     assert value - lower_bound(x, y, b, 0.1, alpha) <= 2e-6 * value
+
+
+def test_a_camera_left_out_agrees_with_a_separate_fit(spark, sf001):
+    study = {r.camera_id: r for r in linear_models.unseen_camera_study(spark, sf001).collect()}
+    frames = linear_models.fr.training_frames(linear_models.Tables(spark, sf001).frames, needs_time=False).toPandas()
+    assert sum(r.n for r in study.values()) == len(frames)
+    for camera in (1007, min(study)):
+        own = frames["camera_id"] == camera
+        others = spark.createDataFrame(frames[~own][["label", "pixels"]].rename(columns={"pixels": "features"}))
+        z = np.stack(frames["pixels"][own]) @ linear_models.fit_weights(others, "ridge", 0.1)
+        y = frames["label"][own].to_numpy()
+        assert study[camera].log_loss == pytest.approx(np.mean(np.logaddexp(0, z) - y * z), rel=1e-2)
+        assert study[camera].accuracy == pytest.approx(np.mean((z > 0) == y))
+        assert study[camera].n_open == (y == 0).sum()

@@ -1,9 +1,12 @@
-"""The incremental ingest produces the same rows as the one-off ingest.  File contents are made up for the test."""
+"""Streams give the same results as one-off jobs.  File contents are made up for the test."""
 
+import datetime
 import os
+import random
 import tempfile
 
 from framelab.sources.csv_uploads import ingest_csv_uploads
+from framelab.streaming.door_state import read_door_states, start_door_states
 from framelab.streaming.uploads import start_upload_ingest
 
 
@@ -27,3 +30,27 @@ def test_stream_matches_batch(spark):
     assert sorted(streamed.select(*key).collect()) == sorted(batch.select(*key).collect())
     quarantined = spark.read.parquet(os.path.join(work, "out", "upload_quarantine")).collect()
     assert [(r.file_name, r.line_no) for r in quarantined] == [("u1.csv", 3)]
+
+
+def test_door_states_do_not_depend_on_order_or_batches(spark):
+    draw = random.Random(5)
+    start = datetime.datetime(2026, 3, 1)
+    frames = [(i, draw.randint(1, 4), start + datetime.timedelta(hours=draw.randint(0, 9)), [draw.random(), draw.random()] + [0.0] * 1198)
+              for i in range(60)]
+    frames += [(90, 2, None, [0.9] * 1200), (91, 3, start + datetime.timedelta(days=9), None), (92, 7, None, [0.1] * 1200)]
+    schema = "frame_id long, camera_id long, captured_at timestamp_ntz, pixels array<double>"
+    coefficients = spark.createDataFrame([("linear_2", 0, -1.0), ("linear_2", 1, 4.0), ("linear_2", 2, -2.0)], "model string, pos int, coef double")
+    expected = {}
+    for frame, camera, at, pixels in frames:
+        if at and pixels and (at, frame) > expected.get(camera, (start, -1))[:2]:
+            expected[camera] = at, frame, 4 * pixels[0] - 2 * pixels[1] <= 1
+    for batches in (1, 5):
+        draw.shuffle(frames)
+        work = tempfile.mkdtemp(prefix="framelab-doors-")
+        for b in range(batches):
+            spark.createDataFrame(frames[b::batches], schema).coalesce(1).write.parquet(f"{work}/in/part={b}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{work}/in/*")
+        query = start_door_states(stream, coefficients, f"{work}/out", f"{work}/checkpoint", available_now=True)
+        query.awaitTermination(180)
+        found = read_door_states(spark, f"{work}/out").collect()
+        assert {r.camera_id: (r.captured_at, r.frame_id, r.is_open) for r in found} == expected
