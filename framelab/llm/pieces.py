@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from framelab.llm.texts import read_documents
 from framelab.llm.token_ids import tokenizer_path
+from framelab.llm.word_ids import batch_ids, gathered, kept_in_worker, slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -35,7 +35,7 @@ SPACE = "▁"
 class PieceCodec:
     """Encode and decode texts with one model; ids are little-endian 32-bit integers."""
 
-    def __init__(self, model_file: str, most_kept: int = 400_000):
+    def __init__(self, model_file: str, most_kept: int = 700_000):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.vocab_size())
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in ids]
@@ -121,25 +121,43 @@ class PieceCodec:
                 begin = at
         ids = b"".join([*found, self._part(text[begin:])])
         if found and len(text) < 16:
+            if len(self._kept) >= self._most_kept:
+                self._kept.clear()
             self._kept[text] = ids
         return ids
 
+    def _later(self, word: str) -> bytes:
+        return self._kept.get(SPACE + word) or self._word(word)
+
+    def _needs_whole(self, text: str) -> bool:
+        """Whether spaces may join with each other or with what is before them, so that words depend on both."""
+        return self._joins_spaces or "  " in text or SPACE in text or text[0] == " " or text[-1] == " "
+
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if self._joins_spaces or "  " in text or SPACE in text or text[0] == " " or text[-1] == " ":
+        if self._needs_whole(text):
             return self._word(text.replace(" ", SPACE))
-        kept = self._kept
-        return b"".join([kept.get(SPACE + word) or self._word(word) for word in text.split(" ")])
+        return b"".join(map(self._later, text.split(" ")))
+
+    def batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds): the ids of all texts in one array, those of text i from bounds[i] to bounds[i + 1]."""
+        return batch_ids(texts, self._later, self._later, lambda text: self.encode(text) if self._needs_whole(text) else None)
+
+    def decoded(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        """The UTF-8 texts of a batch, without the space that encoding puts before each."""
+        data, at = gathered(self._texts, ids.astype(np.int64), np.uint8)
+        data = data.tobytes()
+        return [data[a + 1:b] for a, b in zip(at[bounds[:-1]], at[bounds[1:]])]
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self._texts.__getitem__, np.frombuffer(ids, "<i4").tolist())).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=2)
 def codec_for(model_file: str) -> PieceCodec:
     """One codec per Python worker, kept between tasks."""
-    return PieceCodec(tokenizer_path(model_file))
+    path = tokenizer_path(model_file)
+    return kept_in_worker(("codec", path), lambda: PieceCodec(path))
 
 
 def with_piece_ids(docs: DataFrame, model_file: str = MODEL) -> DataFrame:
@@ -149,14 +167,14 @@ def with_piece_ids(docs: DataFrame, model_file: str = MODEL) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_for(model_file)
         for batch in batches:
-            for small in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-                texts = small.column(1).to_pylist()
-                ids = [None if t is None else codec.encode(t) for t in texts]
-                offsets = np.cumsum([0, *(len(x or b"") // 4 for x in ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(x or b"" for x in ids), "<i4")),
-                                                 mask=pa.array([x is None for x in ids]))
-                same = [t is None or codec.decode(x) == t for t, x in zip(texts, ids)]
-                yield pa.record_batch([small.column(0), lists, pa.array(same)], schema=schema)
+            for small in slices(batch):
+                texts = small.column(1)
+                ids, bounds = codec.batch(texts)
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view("<i4")),
+                                                 mask=texts.is_null())
+                same = [t is None or t.encode("utf-8", "replace") == d
+                        for t, d in zip(texts.to_pylist(), codec.decoded(ids, bounds))]
+                yield pa.record_batch([small.column(0), lists, pa.array(same, pa.bool_())], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, decodes boolean")
 
