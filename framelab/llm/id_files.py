@@ -30,6 +30,7 @@ from framelab.llm.packing import END_ID, TOKENIZER
 from framelab.llm.stored import new_folder
 from framelab.llm.texts import read_documents
 from framelab.llm.token_ids import encoder_for
+from framelab.llm.word_ids import slices
 
 #: A shard is closed when its payload reaches this size.
 SHARD_BYTES = 8 << 20
@@ -95,19 +96,22 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str = TOKENIZER,
                    width: int = 2, shard_bytes: int = SHARD_BYTES) -> None:
     """Encode whole texts and write them in ascending ``doc_id`` order; ``path`` must not exist.
 
-    ``width`` is 2 bytes an id for vocabularies of up to 65,536 ids, else 4.
+    ``width`` is 2 bytes an id for vocabularies of up to 65,536 ids, else 4; an id that does not fit is an error.
     """
     end = end_id.to_bytes(4, "little")
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, number = encoder_for(tokenizer_file), TaskContext.get().partitionId() << 32
         keys, documents, size = [], [], 0
-        for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for batch in (part for whole in batches for part in slices(whole)):
+            all_ids, bounds = encode.batch(batch.column(1))
+            if width == 2 and all_ids.max(initial=end_id) > 65535:
+                raise ValueError("the vocabulary has ids above 65,535: write them with width=4")
+            for key, first, last in zip(batch.column(0).to_pylist(), bounds, bounds[1:]):
                 if size >= shard_bytes and key != keys[-1]:
                     yield pa.RecordBatch.from_pylist([_shard(number, keys, documents, width)], schema=_ARROW_SHARD)
                     number, keys, documents, size = number + 1, [], [], 0
-                ids = encode(text.as_py()) + end
+                ids = all_ids[first:last].tobytes() + end
                 keys.append(key)
                 documents.append(ids)
                 size += len(ids) // 4 * width

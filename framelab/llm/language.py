@@ -13,7 +13,6 @@ Texts without letters, null and empty ones included, are ``und`` with score 0.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ SAMPLE = 3_000
 CENTROIDS = 4
 UNKNOWN = "und"
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigrams(text: str | None) -> np.ndarray:
@@ -108,15 +106,12 @@ def learn_languages(docs: DataFrame, centroids: int = CENTROIDS) -> LanguageMode
 
 def with_language(docs: DataFrame, model: LanguageModel | None, *keep: Column) -> DataFrame:
     """``keep``, ``lang_pred``, ``score`` (the cosine) and ``rejected`` for every text."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = sent.value
         for texts in batches:
             found = []
             for text in texts:
-                if model is None or not text or not _LETTER.search(text):
+                if model is None or not text or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0, True))
                     continue
                 at, cosine = model.nearest(trigrams(text)[None])

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from framelab.llm.stored import stored
 from framelab.llm.texts import read_documents
 from framelab.llm.token_ids import encoder_for
+from framelab.llm.word_ids import slices
 
 CAPACITY = 1024
 END_ID = 2
@@ -52,10 +53,11 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer_file: str
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder_for(tokenizer_file)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = memoryview(encode(text.as_py()) + end)
+            all_ids, bounds = encode.batch(batch.column(1))
+            for doc_id, first, last in zip(batch.column(0).to_pylist(), bounds, bounds[1:]):
+                ids = memoryview(all_ids[first:last].tobytes() + end)
                 cuts = cut_points(len(ids) // 4, capacity)
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
                          for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+
+from framelab.llm.word_ids import batch_ids, kept_in_worker
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
@@ -39,6 +41,11 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._pieces = _Pieces(self._encode, cached_pieces)
+        self._most = cached_pieces
+        # A byte that is in no longer token stays alone wherever it stands, so it can part words.
+        mark = self._tokenizer.encode("\0", add_special_tokens=False)
+        alone = len(mark.ids) == 1 and sum(mark.tokens[0] in token for token in self._tokenizer.get_vocab()) == 1
+        self._mark = mark.ids[0] if alone else None
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -49,13 +56,35 @@ class TextEncoder:
         first, *rest = _CUT.split(text) if _SPACE_AFTER_SPACE.search(text) else text.split(" ")
         return self._encode(first) + b"".join(map(self._pieces.__getitem__, rest))
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode the words that are not known yet, many in one call."""
+        if len(self._pieces) + len(words) > self._most:
+            self._pieces.clear()
+        new = [w for w in words if w not in self._pieces and "\0" not in w and w and not w[-1].isspace()]
+        if self._mark is None or not new:
+            return
+        groups = [new[at:at + 500] for at in range(0, len(new), 500)]
+        encoded = self._tokenizer.encode_batch_fast(["".join(f" {w}\0" for w in g) for g in groups], add_special_tokens=False)
+        for group, found in zip(groups, encoded):
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self._mark)
+            data, begin = ids.tobytes(), 0
+            for word, end in zip(group, ends.tolist()):
+                self._pieces[word] = data[4 * begin:4 * end]
+                begin = end + 1
+
+    def batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, bounds): the ids of all texts in one array, those of text i from bounds[i] to bounds[i + 1]."""
+        return batch_ids(texts, self._encode, self._pieces.__getitem__,
+                         lambda text: self(text) if _SPACE_AFTER_SPACE.search(text) else None, self._learn)
+
 
 def tokenizer_path(tokenizer_file: str) -> str:
     """A bare file name is looked up in the folder that TOKENIZER_DIR names on this machine."""
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
 
 
-@lru_cache(maxsize=2)
 def encoder_for(tokenizer_file: str) -> TextEncoder:
     """One encoder per Python worker, kept between tasks."""
-    return TextEncoder(tokenizer_path(tokenizer_file))
+    path = tokenizer_path(tokenizer_file)
+    return kept_in_worker(("encoder", path), lambda: TextEncoder(path))

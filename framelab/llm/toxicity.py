@@ -121,11 +121,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None =
 
 def with_scores(docs: DataFrame, model: ToxicityModel, *keep: Column) -> DataFrame:
     """``keep`` and the toxicity ``score`` of every text."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([sent.value.score(features(t)) for t in texts], dtype="float64")
+        return pd.Series([model.score(features(t)) for t in texts], dtype="float64")
 
     return docs.select(*keep, score("text").alias("score"))
 
