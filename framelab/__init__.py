@@ -9,3 +9,11 @@ same code runs on a laptop and on a large cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package run inside Python workers; they are shipped by value, so that
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
