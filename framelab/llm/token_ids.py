@@ -37,6 +37,8 @@ class TextEncoder:
     """``encoder(text)`` gives the ids of the whole text as little-endian 32-bit integers."""
 
     def __init__(self, tokenizer_file: str, cached_pieces: int = 400_000):
+        # Spark runs a task per core, so the library's own threads would only compete with each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
