@@ -9,7 +9,8 @@ that most windows never leave their document:
 2. Only windows whose anchor occurs again are compared, by their own hash.
 3. Each text gets the starts of its repeated windows, and the words they cover are cut out.
 
-Equal texts are handled once: a text that occurs twice and fills a window goes altogether.
+Equal texts become one before they are shuffled: a text that occurs twice and fills a window goes
+altogether.
 
 Null, empty and short texts have no window and stay as they are; repeated rows count as copies.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelab.llm.hashing import Words, windows
-from framelab.llm.texts import packed, read_documents
+from framelab.llm.texts import read_documents
 
 WINDOW = 35
 GRAM = 8
@@ -43,14 +44,14 @@ def _word_hashes(text: str | None) -> np.ndarray:
 
 
 def repeated_windows(texts: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """(text_key, copies, starts) of texts (text_key, row_key, text) that repeat a window or occur twice.
+    """(text_key, starts) of the distinct texts (text_key, copies, text) that repeat a window.
 
     ``starts`` are the word positions of windows that occur again in different texts or within one.
     """
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [_word_hashes(t) for t in batch["text"]]
-            yield pd.DataFrame({"text_key": batch["text_key"], "row_key": batch["row_key"], "anchors": [
+            yield pd.DataFrame({"text_key": batch["text_key"], "anchors": [
                 np.unique(window_anchors(w, window, gram)).view(np.int64) if len(w) >= window else None for w in words],
                 "within": [_own_repeats(w, window) for w in words]})
 
@@ -67,21 +68,16 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW, gram: int = GRAM) -
                                 "window": np.concatenate(hashes)}) if keys else pd.DataFrame(
                                     {"text_key": [], "start": [], "window": []})
 
-    known = (texts.mapInPandas(anchors, "text_key long, row_key long, anchors array<long>, within boolean")
-             .where("anchors IS NOT NULL").groupBy("text_key")
-             .agg(F.count(F.lit(1)).alias("copies"), F.min("row_key").alias("row_key"), F.first("anchors").alias("anchors"),
-                  F.first("within").alias("within")))
-    places = known.select("text_key", "row_key", "within", F.explode("anchors").alias("anchor"))
+    places = (texts.mapInPandas(anchors, "text_key long, anchors array<long>, within boolean")
+              .select("text_key", "within", F.explode("anchors").alias("anchor")))
     again = (places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("within").alias("within"))
              .where("n > 1 OR within").select("anchor"))
-    shared = (places.join(again, "anchor").groupBy("text_key", "row_key")
-              .agg(F.collect_list("anchor").alias("shared")))
-    found = (texts.join(shared, ["text_key"]).where(texts["row_key"] == shared["row_key"])
-             .select("text_key", "text", "shared").mapInPandas(starts, "text_key long, start int, window long"))
+    shared = places.join(again, "anchor").groupBy("text_key").agg(F.collect_list("anchor").alias("shared"))
+    # All uses of ``texts`` read all its columns, so that Spark shuffles the texts once.
+    found = (texts.join(shared, "text_key")
+             .mapInPandas(starts, "text_key long, start int, window long"))
     twice = found.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    marked = found.join(twice, "window").groupBy("text_key").agg(F.collect_list("start").alias("starts"))
-    return (known.select("text_key", "copies").join(marked, "text_key", "left")
-            .where("copies > 1 OR starts IS NOT NULL"))
+    return found.join(twice, "window").groupBy("text_key").agg(F.collect_list("start").alias("starts"))
 
 
 def _own_repeats(words: np.ndarray, window: int) -> bool:
@@ -112,18 +108,20 @@ def cut(text: str | None, copies: int, starts: np.ndarray | None, window: int =
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
-    """``row`` (the caller's columns), ``kept_text``, ``n_words`` and ``n_removed`` for every document."""
-    rows = packed(docs, F.xxhash64("text").alias("text_key"), F.col("text"))
-    texts = docs.select(F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id").alias("row_key"), "text")
-    found = repeated_windows(texts.where("text IS NOT NULL"), window, gram)
+    """``row`` (the caller's columns but the text), ``kept_text``, ``n_words`` and ``n_removed`` for every document."""
+    key = F.xxhash64("text").alias("text_key")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), key)
+    texts = docs.select(key, "text").groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("text").alias("text"))
 
     @F.pandas_udf("kept_text string, n_words long, n_removed long")
     def cut_out(texts: pd.Series, copies: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut(t, 1 if pd.isna(c) else c, s, window) for t, c, s in zip(texts, copies, starts)],
+        return pd.DataFrame([cut(t, c, s, window) for t, c, s in zip(texts, copies, starts)],
                             columns=["kept_text", "n_words", "n_removed"])
 
-    return (rows.join(found, "text_key", "left")
-            .select("row", cut_out("text", "copies", "starts").alias("cut")).select("row", "cut.*"))
+    kept = (texts.join(repeated_windows(texts, window, gram), "text_key", "left")
+            .select("text_key", cut_out("text", "copies", "starts").alias("cut")))
+    return rows.join(kept, "text_key").select("row", "cut.*")
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:
