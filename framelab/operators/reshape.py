@@ -24,11 +24,10 @@ def pivot_pixels(long: DataFrame, key: str = "frame_id", pos_col: str = "pos",
                  value_col: str = "value", array_col: str = "pixels") -> DataFrame:
     """(key, array) with values in ascending position; a repeated (key, pos) raises an error."""
     grouped = long.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(pos_col).alias("p"), F.col(value_col).alias("v")))).alias("_e"),
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct(pos_col).alias("_d"))
+        F.array_sort(F.collect_list(F.struct(F.col(pos_col).alias("p"), F.col(value_col).alias("v")))).alias("_e"))
     values = F.transform(F.col("_e"), lambda e: e["v"])
-    return grouped.select(key, F.when(F.col("_n") == F.col("_d"), values).otherwise(
+    positions = F.array_compact(F.array_distinct(F.transform(F.col("_e"), lambda e: e["p"])))
+    return grouped.select(key, F.when(F.size("_e") == F.size(positions), values).otherwise(
         F.raise_error(F.concat(F.lit("repeated position in frame "), F.col(key).cast("string")))
     ).alias(array_col))
 
@@ -36,12 +35,13 @@ def pivot_pixels(long: DataFrame, key: str = "frame_id", pos_col: str = "pos",
 def image_coordinates(frames: DataFrame, cameras: DataFrame) -> DataFrame:
     """(frame_id, k, h, w, value): pixel k from 0 with its camera's image height and width.
 
-    The camera register is a small dimension table; Spark's runtime size check decides
-    whether to broadcast it.
+    The camera is looked up once per frame, before its pixels become rows.  Pixels of a camera that
+    is not registered keep null sizes.  The register is a small dimension table; Spark's runtime size
+    check decides whether to broadcast it.
     """
     geometry = cameras.select("camera_id", F.col("height").alias("h"), F.col("width").alias("w"))
-    exploded = frames.select("frame_id", "camera_id", F.posexplode("pixels").alias("k", "value"))
-    return exploded.join(geometry, "camera_id").select("frame_id", "k", "h", "w", "value")
+    placed = frames.select("frame_id", "camera_id", "pixels").join(geometry, "camera_id", "left")
+    return placed.select("frame_id", "h", "w", F.posexplode("pixels").alias("k", "value"))
 
 
 def image_grid(frames: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -74,9 +74,17 @@ def gray_levels(frames: DataFrame, levels: int = 256) -> DataFrame:
     return exploded.select("frame_id", (F.col("_k") + 1).cast("int").alias("pos"), level.cast("int").alias("level"))
 
 
-def align_columns(df: DataFrame, template: Sequence[str]) -> DataFrame:
-    """Reorder columns to the template order (a wide pivot emits them sorted by name)."""
-    missing = [c for c in template if c not in df.columns]
-    if missing:
-        raise ValueError(f"columns missing after reshape: {missing[:5]}")
-    return df.select(*[F.col(f"`{c}`") for c in template])
+def align_columns(frames: DataFrame, names: DataFrame, template: Sequence[str], key: str = "file_name",
+                  array_col: str = "pixels") -> DataFrame:
+    """One column per name of ``template``, in its order, in place of an array of values.
+
+    ``names`` (key, pixel_names) tells which name each element of a key's arrays has.  A name that a key
+    lacks gives nulls.
+    """
+    order = names.select(key, F.transform(
+        F.array(*map(F.lit, template)).cast("array<string>"),
+        lambda n: F.nullif(F.array_position("pixel_names", n), F.lit(0)).cast("int")).alias("_order"))
+    aligned = frames.join(order, key).withColumn(
+        "_values", F.transform("_order", lambda at: F.element_at(F.col(array_col), at)))
+    others = [F.col(f"`{c}`") for c in frames.columns if c != array_col]
+    return aligned.select(*others, *[F.get("_values", F.lit(i)).alias(n) for i, n in enumerate(template)])

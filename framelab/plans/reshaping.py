@@ -11,7 +11,7 @@ from framelab.operators import frames as fr
 from framelab.operators import reshape, stats
 from framelab.operators.sampling import model_rows
 from framelab.plans.preparation import LABEL_SQL, LATEST_FRAMES_SQL
-from framelab.sources.csv_uploads import ingest_csv_uploads
+from framelab.sources.csv_uploads import ingest_csv_uploads, pixel_names
 from framelab.sources.tables import Tables
 
 
@@ -45,7 +45,7 @@ IMAGE_GRID_SQL = """
 SELECT s.frame_id, CAST((k - 1) // c.width AS INTEGER) AS row, CAST((k - 1) % c.width AS INTEGER) AS col, value
 FROM (SELECT frame_id, camera_id, generate_subscripts(pixels, 1) AS k, unnest(pixels) AS value
       FROM score_frames WHERE pixels IS NOT NULL) s
-JOIN cameras c ON s.camera_id = c.camera_id
+LEFT JOIN cameras c ON s.camera_id = c.camera_id
 """
 
 
@@ -60,7 +60,7 @@ SELECT s.frame_id, CAST((k - 1) % c.width + 1 AS INTEGER) AS x, CAST(c.height -
        value
 FROM (SELECT frame_id, camera_id, generate_subscripts(pixels, 1) AS k, unnest(pixels) AS value
       FROM score_frames WHERE pixels IS NOT NULL) s
-JOIN cameras c ON s.camera_id = c.camera_id
+LEFT JOIN cameras c ON s.camera_id = c.camera_id
 """
 
 
@@ -80,19 +80,15 @@ FROM (SELECT frame_id, generate_subscripts(pixels, 1) AS pos, unnest(pixels) AS
 
 
 def align_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Uploaded frames pivoted wide (one column per pixel name) and put back in header order.
+    """Uploaded frames with one column per pixel name, in the order of the first file's header.
 
-    A long-to-wide pivot emits value columns sorted by name (X1, X10, X100, ...); the
-    header of the uploads gives the original order, which ``align_columns`` restores.
+    Files may list their pixels in another order: values follow their names.
     """
     csv_lines = Tables(spark, tables_dir).csv_lines
     typed, _ = ingest_csv_uploads(csv_lines)
-    long = typed.select("file_name", "line_no", F.posexplode("pixels").alias("_k", "value")).withColumn(
-        "name", F.concat(F.lit("X"), (F.col("_k") + 1).cast("string")))
-    width = typed.agg(F.max(F.size("pixels"))).first()[0] or 0
-    names = [f"X{i}" for i in range(1, width + 1)]
-    wide = long.groupBy("file_name", "line_no").pivot("name", sorted(names)).agg(F.first("value"))
-    return reshape.align_columns(wide, ["file_name", "line_no", *names])
+    names = pixel_names(csv_lines)
+    first = names.where(F.size("pixel_names") > 0).orderBy("file_name").first()
+    return reshape.align_columns(typed.select("file_name", "line_no", "pixels"), names, first.pixel_names if first else [])
 
 
 def feature_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,9 +30,9 @@ def _clean_line() -> F.Column:
 
 
 def header_layouts(csv_lines: DataFrame) -> DataFrame:
-    """(file_name, n_fields, pixel_mask, estado_idx, hora_idx) from line 1 of every file.
+    """(file_name, n_fields, pixel_mask, pixel_names, estado_idx, hora_idx) from line 1 of every file.
 
-    ``pixel_mask`` flags the pixel fields (names X1, X2, ...) in header order; indices are 1-based and
+    ``pixel_mask`` flags the pixel fields (names X1, X2, ...) in header order, ``pixel_names`` lists them; indices are 1-based and
     null where the header lacks the field.
     """
     headers = csv_lines.where(F.col("line_no") == 1).select(
@@ -41,6 +41,7 @@ def header_layouts(csv_lines: DataFrame) -> DataFrame:
         "file_name",
         F.size("names").alias("n_fields"),
         F.transform("names", lambda n: n.rlike(PIXEL_NAME_PATTERN)).alias("pixel_mask"),
+        F.filter("names", lambda n: n.rlike(PIXEL_NAME_PATTERN)).alias("pixel_names"),
         F.nullif(F.array_position("names", "estado"), F.lit(0)).cast("int").alias("estado_idx"),
         F.nullif(F.array_position("names", "hora"), F.lit(0)).cast("int").alias("hora_idx"))
 
@@ -60,6 +61,11 @@ def select_matching(csv_lines: DataFrame, text: str = "x") -> DataFrame:
             .select("pos", "name").distinct())
 
 
+def pixel_names(csv_lines: DataFrame) -> DataFrame:
+    """(file_name, names): the pixel fields of every file's header, in its own order."""
+    return header_layouts(csv_lines).select("file_name", "pixel_names")
+
+
 def parse_lines(csv_lines: DataFrame) -> DataFrame:
     """All data lines with parsed fields and a ``reason`` (null for accepted lines)."""
     data = csv_lines.where(F.col("line_no") != 1).select(

@@ -11,6 +11,7 @@ from framelab.functions.time import daylight_bucket, seconds_of_day
 from framelab.operators import crossval, evaluation, reshape, stats
 from framelab.operators.numbering import hash_rank, number_rows
 from framelab.operators.sampling import assign_folds, holdout_split
+from framelab.plans import reviews
 
 
 def test_label_encoding_is_exact(spark):
@@ -81,6 +82,8 @@ def test_image_coordinates_and_gray_levels(spark):
     assert grid == [(0, 0, 0.0), (0, 1, 0.2), (0, 2, 0.4), (1, 0, 0.6), (1, 1, 1.0), (1, 2, 0.5)]
     orient = {(r.x, r.y): r.value for r in reshape.image_orient(frame, cams).collect()}
     assert orient == {(1, 2): 0.0, (2, 2): 0.2, (3, 2): 0.4, (1, 1): 0.6, (2, 1): 1.0, (3, 1): 0.5}
+    unknown = reshape.image_grid(frame, cams.where("camera_id = 0")).collect()
+    assert [(r.row, r.col, r.value) for r in unknown] == [(None, None, v) for v in (0.0, 0.2, 0.4, 0.6, 1.0, 0.5)]
     levels = [r.level for r in reshape.gray_levels(frame).orderBy("pos").collect()]
     assert levels == [0, 51, 102, 153, 255, 128]
 
@@ -94,6 +97,32 @@ def test_pivot_undoes_unpivot_and_rejects_repeats(spark):
         reshape.pivot_pixels(long).collect()
 
 
+def test_columns_follow_their_names_in_the_order_of_the_template(spark):
+    frames = spark.createDataFrame([("a", 2, [1.0, 2.0, 10.0]), ("b", 2, [5.0, None])],
+                                   "file_name string, line_no int, pixels array<double>")
+    names = spark.createDataFrame([("a", ["X1", "X2", "X10"]), ("b", ["X10", "X1"])], "file_name string, pixel_names array<string>")
+    wide = reshape.align_columns(frames, names, ["X1", "X2", "X10"])
+    assert wide.columns == ["file_name", "line_no", "X1", "X2", "X10"]
+    assert sorted(map(tuple, wide.collect())) == [("a", 2, 1.0, 2.0, 10.0), ("b", 2, None, None, 5.0)]
+
+
+def test_openings_go_on_past_midnight(spark, tmp_path):
+    """Made-up readings of one door: open over two midnights, closed, open again to the end."""
+    times = [("2024-01-01 23:00:00", 1), ("2024-01-01 23:30:00", 0), ("2024-01-03 00:10:00", 0), ("2024-01-03 00:20:00", 1),
+             ("2024-01-04 09:00:00", 0)]
+    rows = [(i, 7, t, "abierta" if label == 0 else "cerrada") for i, (t, label) in enumerate(times)]
+    frames = spark.createDataFrame(rows, "frame_id long, camera_id long, at string, estado string").selectExpr(
+        "frame_id", "camera_id", "CAST(at AS timestamp_ntz) AS captured_at", "CAST(at AS timestamp_ntz) AS ingested_at", "estado",
+        "array(0D) AS pixels")
+    frames.write.parquet(f"{tmp_path}/frames.parquet")
+    frames.limit(0).write.parquet(f"{tmp_path}/score_frames.parquet")
+    spark.createDataFrame([], "model string, frame_id long, split string, prob double, scored_at timestamp_ntz").write.parquet(
+        f"{tmp_path}/model_scores.parquet")
+    found = sorted(tuple(map(str, r)) for r in reviews.door_openings(spark, str(tmp_path)).select(
+        "opened_at", "last_open_at", "closed_at", "n_readings").collect())
+    assert found == [(times[1][0], times[2][0], times[3][0], "2"), (times[4][0], times[4][0], "None", "1")]
+
+
 def test_standardize_constant_feature_and_nulls(spark):
     frames = spark.createDataFrame([(1, [0.0, 0.5]), (2, [0.2, 0.5]), (3, [0.4, 0.5])], "frame_id long, pixels array<double>")
     st = stats.feature_stats(frames)
