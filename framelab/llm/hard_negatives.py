@@ -123,7 +123,8 @@ def _best(anchors: DataFrame, rows: DataFrame, same_label: bool, k: int, windows
     left = _blocks(rows, n_rows, "r", ["id", "label"]).withColumn("a_block", F.explode(F.sequence(F.lit(0), F.lit(n_anchors - 1))))
     right = (_blocks(anchors, n_anchors, "a", ["id", "label", *scored])
              .withColumn("r_block", F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1)))))
-    found = left.join(right, ["a_block", "r_block", "width"]).mapInPandas(
+    # Spark's estimate leaves out the copies of each block, so without the hint it may broadcast all of them.
+    found = left.join(right.hint("merge"), ["a_block", "r_block", "width"]).mapInPandas(
         search, "anchor_id long, window int, id long, score long")
     best = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -150,7 +151,7 @@ def hard_negatives(embeddings: DataFrame, is_anchor: Column, positives: int = PO
     def below(scores) -> list[tuple[int, int]]:
         return [(-(-int(s) * low // 100), int(s) * high // 100) for s in scores]
 
-    far = _best(anchors.join(scores, "id"), rows, False, negatives, below)
-    return (far.withColumn("nth", F.col("window") + 1).join(near, ["anchor_id", "nth"])
+    far = _best(anchors.join(scores.hint("merge"), "id"), rows, False, negatives, below)
+    return (far.withColumn("nth", F.col("window") + 1).join(near.hint("merge"), ["anchor_id", "nth"])
             .select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score",
                     F.col("score").alias("negative_score")))

@@ -44,3 +44,10 @@ def test_negatives_match_brute_force(spark, monkeypatch, blocks):
 def test_an_empty_table_has_no_negatives(spark):
     table = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert h.hard_negatives(table, F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_blocks_are_never_broadcast(spark, capsys):
+    rows = spark.range(60).selectExpr("id", "id % 3 AS label", "array(1D, id + 0D) AS vector")
+    h._best(rows.where("id < 5"), rows, True, 2, lambda _: [(-math.inf, math.inf)]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
