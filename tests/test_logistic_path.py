@@ -1,6 +1,7 @@
 """Penalized logistic regressions: every fit is checked by optimality conditions computed apart from the solver."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,16 @@ def test_fits_of_all_folds_are_optimal(spark, monkeypatch, alpha):
                 assert res.deviance[0][m] == pytest.approx(deviance, rel=1e-9)
 
 
+def test_what_a_pass_sends_does_not_grow_with_the_rows():
+    def sent(n):
+        x, y, fold = rows(n)
+        chains = [(f, "x", "fold", 0, lp.new_chain(f, 0.0, np.ones(1), n, x.std(0))) for f in range(4)]
+        batch = pa.record_batch([pa.array(list(x)), pa.array(y), pa.array(fold)], names=["x", "label", "fold"])
+        return sum(part.nbytes for _, part in lp._evaluate(batch, {"x": 6}, chains, {0: (0, np.arange(5), [0, 1, 2, 3])}, 1))
+
+    assert sent(100) == sent(1000) == 4 * 8 * (4 + 6) + 4 * 5 * 5
+
+
 def test_a_fit_that_cannot_finish_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(lp, "PATIENCE", 1)
     x, y, fold = rows()
