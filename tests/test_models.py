@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from framelab.operators import joint_training
 from framelab.operators import network as nn
 from framelab.operators import passes
 from framelab.operators.passes import sum_over_rows
@@ -44,6 +45,31 @@ def test_network_gradient_matches_finite_differences():
         assert numeric == pytest.approx(grad[i], abs=1e-6)
 
 
+def test_many_networks_are_trained_apart_without_exchange(spark):
+    x, y = _synthetic(n=600)
+    blocks = passes.RowBlocks(_frame(spark, x, y, np.ones(600)).repartition(4), ["features", "label", "role"])
+    try:
+        assert joint_training.layout_of_tasks(blocks, [500] * 8) == (1, 4)
+        assert joint_training.layout_of_tasks(blocks, [500]) == (4, 1)
+    finally:
+        blocks.release()
+
+
+def test_networks_in_one_product_have_the_sums_of_separate_ones(monkeypatch):
+    x, y = _synthetic(n=40)
+    batch = pa.RecordBatch.from_arrays([pa.array(list(x)), pa.array(y), pa.array(np.arange(40) % 3)],
+                                       names=["features", "label", "role"])
+    specs = [nn.NetworkSpec(hidden=h, seed=i) for i, h in enumerate([(3, 2), (4,), (5,), (2, 2, 2)])]
+    alone = [nn.Trainer(nn.Layout([spec], {"features": 6}), [0], "label", "role", np.float64) for spec in specs]
+    expected = [trainer.sums(trainer.start(), batch) for trainer in alone]
+    for units in (1, 8, 100):
+        monkeypatch.setattr(nn, "SHARED_UNITS", units)
+        joint = nn.Trainer(nn.Layout(specs, {"features": 6}), [0, 1, 2, 3], "label", "role", np.float64)
+        for given in (batch, joint.arrange(batch)):
+            found = joint.sums(joint.start(), given)
+            assert np.allclose(found, np.concatenate([e[:-6] for e in expected] + [e[-6:] for e in expected]))
+
+
 def test_pass_sums_do_not_depend_on_partitioning(spark):
     x, y = _synthetic()
     roles = np.where(np.arange(len(y)) % 3 == 0, 2, 1)
