@@ -1,7 +1,10 @@
 """Small hand-made inputs with answers worked out from the definitions."""
 
 import math
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,3 +184,14 @@ def test_only_time_features_need_a_capture_time(spark):
                                    "frame_id long, captured_at string, ingested_at string, estado string, pixels array<double>")
     from framelab.operators.frames import training_frames
     assert training_frames(frames, 2).count() == 0 and training_frames(frames, 2, needs_time=False).count() == 1
+
+
+def test_feature_sums_need_little_memory_for_large_batches():
+    values = np.random.default_rng(5).random((40_000, 200))
+    column = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), 200).cast(pa.list_(pa.float64()))
+    tracemalloc.start()
+    found = next(stats._position_moments([pa.record_batch([column], names=["a"])]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < values.nbytes
+    assert np.allclose(found.column("mean"), values.mean(0)) and np.allclose(found.column("spread"), ((values - values.mean(0)) ** 2).sum(0))
