@@ -54,7 +54,8 @@ def current_door_state(spark: SparkSession, tables_dir: str, model: str = "linea
     tables, folder = Tables(spark, tables_dir), new_folder(spark, "door-states")
     known = tables.score_frames
     # As a pattern the path may be one file or a folder of files.
-    stream = (spark.readStream.schema(known.schema).option("maxFilesPerTrigger", 1)
+    # One batch takes all files there are: every batch costs the driver the results of all state tasks.
+    stream = (spark.readStream.schema(known.schema)
               .parquet(f"{tables_dir.rstrip('/')}/score_frames.[p]arquet"))
     query = start_door_states(stream, tables.coefficients, f"{folder}/states", f"{folder}/checkpoint", model, True)
     query.awaitTermination()

@@ -6,6 +6,7 @@ import random
 import tempfile
 
 from framelab.sources.csv_uploads import ingest_csv_uploads
+from framelab.streaming import door_state
 from framelab.streaming.door_state import read_door_states, start_door_states
 from framelab.streaming.uploads import start_upload_ingest
 
@@ -54,3 +55,14 @@ def test_door_states_do_not_depend_on_order_or_batches(spark):
         query.awaitTermination(180)
         found = read_door_states(spark, f"{work}/out").collect()
         assert {r.camera_id: (r.captured_at, r.frame_id, r.is_open) for r in found} == expected
+
+
+def test_files_that_wait_become_one_batch(spark, tmp_path, monkeypatch):
+    frames = spark.range(6).selectExpr("id AS frame_id", "id % 2 AS camera_id", "timestamp_seconds(id) AS captured_at",
+                                       "array_repeat(0.5D, 1200) AS pixels")
+    frames.repartition(3, "frame_id").write.parquet(f"{tmp_path}/score_frames.parquet")
+    spark.sql("SELECT 'linear_2' AS model, 1 AS pos, 2D AS coef").write.parquet(f"{tmp_path}/coefficients.parquet")
+    monkeypatch.setattr(door_state, "new_folder", lambda *_: f"{tmp_path}/out")
+    found = door_state.current_door_state(spark, str(tmp_path))
+    assert sorted((r.camera_id, r.frame_id) for r in found.collect()) == [(0, 4), (1, 5)]
+    assert [p.name for p in (tmp_path / "out/states").glob("batch=*")] == ["batch=0"]
