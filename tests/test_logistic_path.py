@@ -68,6 +68,30 @@ def test_what_a_pass_sends_does_not_grow_with_the_rows():
     assert sent(100) == sent(1000) == 4 * 8 * (4 + 6) + 4 * 5 * 5
 
 
+def test_curvature_leaves_out_the_held_out_rows():
+    x, y, fold = rows()
+    chains = [(f, "x", "fold", 0, lp.new_chain(f, 0.0, np.ones(1), len(x), np.ones(6))) for f in range(4)]
+    batch = pa.record_batch([pa.array(list(x)), pa.array(y), pa.array(fold)], names=["x", "label", "fold"])
+    leaders = {0: (0, np.arange(5), [0, 1, 2, 3])}
+    sums = dict(lp._evaluate(batch, {"x": 6}, chains, leaders, 1, "fold"))
+    for f in (1, 2, 3):
+        seen = x[(fold > 0) & (fold != f)][:, :5]
+        assert sums["problem", 0] - sums["fold", (0, f)] == pytest.approx(seen.T @ seen / 4, rel=1e-4, abs=1e-4)
+
+
+def test_fits_on_rows_dealt_by_fold_are_optimal(spark):
+    x, y, fold = rows()
+    taking_part = frame(spark, x, y, fold).where("fold > 0").withColumn("frame_id", F.monotonically_increasing_id())
+    dealt = lp.dealt_by_fold(taking_part, "fold", 3, 3)
+    assert dealt.groupBy(F.spark_partition_id()).agg(F.count_distinct("fold").alias("n")).where("n > 1").isEmpty()
+    problem = lp.PathProblem("features", x.shape[1], np.arange(4), np.full(4, 0.02), np.ones(4))
+    res = lp.fit_paths(dealt, [problem], 3, apart="fold")
+    for f in range(4):
+        keep, b = (fold > 0) & ((fold != f) | (f == 0)), res.weights[0][:, f]
+        value = objective(x[keep], y[keep], b, 0.02, 1)
+        assert value - lower_bound(x[keep], y[keep], b, 0.02, 1) <= 2e-6 * value
+
+
 def test_a_fit_that_cannot_finish_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(lp, "PATIENCE", 1)
     x, y, fold = rows()
