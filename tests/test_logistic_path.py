@@ -79,6 +79,19 @@ def test_curvature_leaves_out_the_held_out_rows():
         assert sums["problem", 0] - sums["fold", (0, f)] == pytest.approx(seen.T @ seen / 4, rel=1e-4, abs=1e-4)
 
 
+def test_without_a_leader_every_fit_has_its_own_curvature():
+    x, y, fold = rows()
+    chains = [(f, "x", "fold", 0, lp.new_chain(f, 1.0, np.ones(1), len(x), np.ones(6))) for f in range(4)]
+    for f, *_, chain in chains:
+        chain["c"] = np.full(6, 0.3 * f)
+    batch = pa.record_batch([pa.array(list(x)), pa.array(y), pa.array(fold)], names=["x", "label", "fold"])
+    sums = dict(lp._evaluate(batch, {"x": 6}, chains, {0: (None, np.arange(5), [0, 1, 2, 3])}, 1, "fold"))
+    for f, *_, chain in chains:
+        seen = x[(fold > 0) & ((fold != f) | (f == 0))]
+        p = 1 / (1 + np.exp(-seen @ chain["c"]))
+        assert sums["own", f] == pytest.approx((seen[:, :5].T * (p * (1 - p))) @ seen[:, :5], rel=1e-4, abs=1e-4)
+
+
 def test_fits_on_rows_dealt_by_fold_are_optimal(spark):
     x, y, fold = rows()
     taking_part = frame(spark, x, y, fold).where("fold > 0").withColumn("frame_id", F.monotonically_increasing_id())
