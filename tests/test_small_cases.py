@@ -13,7 +13,7 @@ from framelab.functions.math import log_loss_term, sigmoid
 from framelab.functions.time import daylight_bucket, seconds_of_day
 from framelab.operators import crossval, evaluation, reshape, stats
 from framelab.operators.numbering import hash_rank, number_rows
-from framelab.operators.sampling import assign_folds, holdout_split
+from framelab.operators.sampling import assign_folds, holdout_split, in_training_part
 from framelab.plans import reviews
 
 
@@ -195,3 +195,12 @@ def test_feature_sums_need_little_memory_for_large_batches():
     tracemalloc.stop()
     assert peak < values.nbytes
     assert np.allclose(found.column("mean"), values.mean(0)) and np.allclose(found.column("spread"), ((values - values.mean(0)) ** 2).sum(0))
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.7, 1.0])
+def test_training_part_is_told_apart_without_a_join(spark, fraction):
+    ids = spark.range(1, 91).withColumnRenamed("id", "frame_id")
+    split = {r.frame_id: r.split == "train" for r in holdout_split(ids, fraction, 5).collect()}
+    marked = ids.select("frame_id", in_training_part(ids, fraction, 5).alias("train"))
+    assert {r.frame_id: r.train for r in marked.collect()} == split
+    assert "Join" not in marked._jdf.queryExecution().executedPlan().toString()
