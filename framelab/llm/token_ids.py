@@ -44,10 +44,12 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._pieces = _Pieces(self._encode, cached_pieces)
         self._most = cached_pieces
-        # A byte that is in no longer token stays alone wherever it stands, so it can part words.
-        mark = self._tokenizer.encode("\0", add_special_tokens=False)
-        alone = len(mark.ids) == 1 and sum(mark.tokens[0] in token for token in self._tokenizer.get_vocab()) == 1
-        self._mark = mark.ids[0] if alone else None
+        # Words hold no spaces, so of the tokens of " " + word only the first begins with one.
+        space = self._tokenizer.encode(" ", add_special_tokens=False).tokens
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        if len(space) == 1:
+            self._opens[[i for token, i in vocabulary.items() if token.startswith(space[0])]] = True
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -62,18 +64,15 @@ class TextEncoder:
         """Encode the words that are not known yet, many in one call."""
         if len(self._pieces) + len(words) > self._most:
             self._pieces.clear()
-        new = [w for w in words if w not in self._pieces and "\0" not in w and w and not w[-1].isspace()]
-        if self._mark is None or not new:
-            return
+        new = [w for w in words if w not in self._pieces and w and not w[-1].isspace()]
         groups = [new[at:at + 500] for at in range(0, len(new), 500)]
-        encoded = self._tokenizer.encode_batch_fast(["".join(f" {w}\0" for w in g) for g in groups], add_special_tokens=False)
+        encoded = self._tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
         for group, found in zip(groups, encoded):
             ids = np.array(found.ids, "<u4")
-            ends = np.flatnonzero(ids == self._mark)
-            data, begin = ids.tobytes(), 0
-            for word, end in zip(group, ends.tolist()):
-                self._pieces[word] = data[4 * begin:4 * end]
-                begin = end + 1
+            begins = (4 * np.flatnonzero(self._opens[ids])).tolist()
+            if len(begins) == len(group):
+                data = ids.tobytes()
+                self._pieces.update(zip(group, [data[a:b] for a, b in zip(begins, [*begins[1:], len(data)])]))
 
     def batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds): the ids of all texts in one array, those of text i from bounds[i] to bounds[i + 1]."""

@@ -64,7 +64,7 @@ def batch_ids(texts: pa.Array, first: Callable[[str], bytes], later: Callable[[s
     split = pc.split_pattern(pa.array(["" if a is not None else t for t, a in zip(strings, apart)], pa.string()), " ")
     offsets = np.asarray(split.offsets)
     numbered = split.flatten().dictionary_encode()
-    words, at = numbered.dictionary.to_pylist(), np.array(numbered.indices)
+    words, at = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), np.array(numbered.indices)
     if learn:
         learn(words)
     begins = offsets[:-1]

@@ -24,6 +24,15 @@ def test_cut_text_has_the_ids_of_the_whole_text():
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+
+def test_new_words_are_encoded_in_one_call():
+    encode, plain = token_ids.TextEncoder(token_ids.tokenizer_path(packing.TOKENIZER)), tokenizer()
+    words = ["plain", "zero\0byte", "two\nlines", "\ttab", "Ġ", "日本", "it's"]
+    encode._learn([*words, "", "open\n"])
+    assert {w: np.frombuffer(ids, "<u4").tolist() for w, ids in encode._pieces.items()} == {
+        w: plain.encode(" " + w, add_special_tokens=False).ids for w in words}
+
+
 def test_plan_places_every_piece_once_without_overlap():
     draw = random.Random(3)
     for capacity in (10, 32, 1024):
