@@ -92,6 +92,16 @@ def test_without_a_leader_every_fit_has_its_own_curvature():
         assert sums["own", f] == pytest.approx((seen[:, :5].T * (p * (1 - p))) @ seen[:, :5], rel=1e-4, abs=1e-4)
 
 
+def test_lasso_fits_on_few_rows_have_their_own_curvature():
+    def chains(rows, alpha):
+        return [lp.new_chain(f, alpha, np.ones(1), rows, np.ones(1200)) for f in range(11)]
+
+    assert lp.own_curvature(chains(5_000, 1.0), 1200)
+    assert not lp.own_curvature(chains(50_000, 1.0), 1200) and not lp.own_curvature(chains(5_000, 0.0), 1200)
+    square = np.array([[1.0, 2, 3], [2, 4, 5], [3, 5, 6]])
+    assert (lp.whole(lp.half(square), 3) == square).all() and len(lp.half(square)) == 6
+
+
 def test_fits_on_rows_dealt_by_fold_are_optimal(spark):
     x, y, fold = rows()
     taking_part = frame(spark, x, y, fold).where("fold > 0").withColumn("frame_id", F.monotonically_increasing_id())
